@@ -1,0 +1,81 @@
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+
+TABLES = ["pharmacy_sales", "demand_requests", "range_requests", "request_batches", "market_requests", "prediction_log"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict, str, bytes)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    try:
+        import decimal
+
+        if isinstance(v, decimal.Decimal):
+            return float(v)
+    except ImportError:
+        pass
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if x is None else (1, repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
+
+
+def _close(a, b, rel, abs_):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-9, key: list[str] | None = None):
+    got_cols = spark_df.columns
+    res = con.execute(sql)
+    want_cols = [d[0] for d in res.description]
+    want = [tuple(_norm(v) for v in r) for r in res.fetchall()]
+    assert got_cols == want_cols, f"columns differ: {got_cols} vs {want_cols}"
+    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
+    if key:
+        idx = [got_cols.index(k) for k in key]
+        sort = lambda rows: sorted(rows, key=lambda r: _key([r[i] for i in idx]))
+    else:
+        sort = lambda rows: sorted(rows, key=_key)
+    got_s, want_s = sort(got), sort(want)
+    for g, w in zip(got_s, want_s):
+        for name, a, b in zip(got_cols, g, w):
+            assert _close(a, b, rel, abs_), f"column {name}: {a!r} vs {b!r}\n got row {g}\nwant row {w}"
