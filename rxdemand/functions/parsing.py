@@ -53,7 +53,7 @@ def number_or_default(c: Column | str, default: float, infinity_value: float | N
 def parse_iso_date(c: Column | str) -> Column:
     """The calendar date of ISO text (time part allowed), null when not a valid date."""
     t = trimmed(c)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def present(c: Column | str) -> Column:

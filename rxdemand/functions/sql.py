@@ -65,3 +65,42 @@ def pearson(x: str, y: str) -> str:
         f"(CASE WHEN var_samp({xs}) > 0 AND var_samp({ys}) > 0 "
         f"THEN covar_samp({xs}, {ys}) / sqrt(var_samp({xs}) * var_samp({ys})) END)"
     )
+
+
+def dec(x: str) -> str:
+    """Number in trimmed text, null unless it is a decimal number."""
+    from rxdemand.functions.parsing import DECIMAL_PATTERN
+
+    return f"(CASE WHEN regexp_full_match(trim({x}), '{DECIMAL_PATTERN}') THEN TRY_CAST(trim({x}) AS DOUBLE) END)"
+
+
+def iso(x: str) -> str:
+    """Calendar date of ISO text (time part allowed), null when not a valid date."""
+    from rxdemand.functions.parsing import ISO_DATE_PATTERN
+
+    return (f"(CASE WHEN regexp_full_match(trim({x}), '{ISO_DATE_PATTERN}') "
+            f"THEN TRY_CAST(substr(trim({x}), 1, 10) AS DATE) END)")
+
+
+def present(x: str) -> str:
+    return f"({x} IS NOT NULL AND trim({x}) <> '')"
+
+
+def num_or(x: str, default: float, infinity: float | None = 0.0) -> str:
+    v = dec(x)
+    if infinity is not None:
+        v = f"(CASE WHEN isinf({v}) THEN {infinity} ELSE {v} END)"
+    return f"coalesce({v}, CAST({default} AS DOUBLE))"
+
+
+def rule_demand(stock: str, price: str, promo: str, outbreak: str, rating: str, holiday: str, prov: str,
+                dens: str) -> str:
+    return f"""CAST(greatest(10, 100
+      + coalesce(CASE WHEN {stock} < 100 THEN 50 WHEN {stock} < 300 THEN 20 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {price} > 40 THEN -30 WHEN {price} < 20 THEN 20 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {promo} != 0 THEN 40 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {outbreak} != 0 THEN 60 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {rating} >= 8 THEN 30 WHEN {rating} <= 3 THEN -20 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {holiday} != 0 THEN 25 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {prov} = 'Kigali' THEN 20 ELSE 0 END, 0)
+      + coalesce(CASE WHEN {dens} = 'high' THEN 15 WHEN {dens} = 'low' THEN -10 ELSE 0 END, 0)) AS INTEGER)"""
