@@ -315,3 +315,40 @@ o AS (SELECT r.Season, count(*) FILTER (WHERE r.units_sold < w.lower_whisker OR
 SELECT f.Season, f.n AS row_count, f.q1, f.median, f.q3, w.lower_whisker, w.upper_whisker, o.outlier_count
 FROM f JOIN w USING (Season) JOIN o USING (Season)
 """
+
+# Reference SQL (DuckDB) for the key findings of the sales-drivers report.
+SALES_DRIVERS_REPORT_SQL = f"""
+WITH tc AS ({TARGET_CORRELATIONS_SQL}),
+corr AS (SELECT 'corr_' || CAST(row_number() OVER (ORDER BY correlation DESC, column_name) AS VARCHAR) AS finding,
+                column_name AS subject, correlation AS value
+         FROM tc WHERE correlation > 0 ORDER BY correlation DESC, column_name LIMIT 3),
+dp AS ({DRUG_PROMOTION_MEANS_SQL}),
+top AS (SELECT Drug_ID, lift_percent FROM dp ORDER BY lift_percent DESC NULLS LAST, Drug_ID LIMIT 1),
+sp AS ({SEASONAL_SPREAD_SQL}), ob AS ({OUTBREAK_IMPACT_SQL}), pr AS ({PRICE_SENSITIVITY_SQL}),
+ef AS ({EFFECTIVENESS_IMPACT_SQL}), av AS ({AVAILABILITY_IMPACT_SQL})
+SELECT * FROM corr
+UNION ALL SELECT 'promo_mean_lift', NULL, (SELECT avg(lift_percent) FROM dp)
+UNION ALL SELECT 'promo_top_drug', (SELECT Drug_ID FROM top), (SELECT lift_percent FROM top)
+UNION ALL SELECT 'season_spread', (SELECT peak_season || '/' || low_season FROM sp), (SELECT lift_pct FROM sp)
+UNION ALL SELECT 'outbreak_lift', NULL, (SELECT max(lift_high_over_none_pct) FROM ob)
+UNION ALL SELECT 'price_lift', NULL, (SELECT max(lift_pct) FROM pr)
+UNION ALL SELECT 'rating_correlation', NULL, (SELECT max(rating_correlation) FROM ef)
+UNION ALL SELECT 'availability_lift', NULL, (SELECT max(lift_pct) FROM av)
+"""
+
+# Reference SQL (DuckDB) for seasonal_top_drugs (rows with null units or season dropped first).
+SEASONAL_TOP_DRUGS_JOB_SQL = SEASONAL_TOP_DRUGS_SQL.replace(
+    "WHERE Season IS NOT NULL AND Drug_ID IS NOT NULL", "WHERE Season IS NOT NULL AND Drug_ID IS NOT NULL AND units_sold IS NOT NULL"
+)
+
+# Reference SQL (DuckDB) for the F statistics of the one-way analysis of variance (p-values are checked separately).
+FACTOR_ANOVA_F_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS factor, CAST(count(*) AS INTEGER) AS levels, CAST(sum(n) AS BIGINT) AS observations,
+       CASE WHEN count(*) >= 2 AND sum(n) > count(*) AND sum(ssw) > 0
+            THEN (sum(n * (m - g) * (m - g)) / (count(*) - 1)) / (sum(ssw) / (sum(n) - count(*))) END AS f_statistic
+FROM (SELECT CAST({c} AS VARCHAR) AS lvl, count(*) AS n, avg(units_sold) AS m, var_pop(units_sold) * count(*) AS ssw
+      FROM pharmacy_sales WHERE {c} IS NOT NULL AND units_sold IS NOT NULL GROUP BY 1) l,
+     (SELECT sum(n * m) / sum(n) AS g FROM (SELECT count(*) AS n, avg(units_sold) AS m FROM pharmacy_sales
+      WHERE {c} IS NOT NULL AND units_sold IS NOT NULL GROUP BY CAST({c} AS VARCHAR))) gm"""
+    for c in ["Season", "Province", "ATC_Code", "Population_Density", "Income_Level", "Center_Type", "Supply_Chain_Delay", "Promotion"]
+)

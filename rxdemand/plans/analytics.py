@@ -161,3 +161,63 @@ def approx_drug_medians(spark: SparkSession, root: str) -> DataFrame:
 def approx_price_quintiles(spark: SparkSession, root: str) -> DataFrame:
     """Price quintile table from sketch-based edges."""
     return A.approx_price_quintiles(sales(spark, root))
+
+
+def factor_anova(spark: SparkSession, root: str) -> DataFrame:
+    """One-way analysis of variance of units sold per categorical factor."""
+    from rxdemand.operators.report import anova
+
+    return anova(sales(spark, root))
+
+
+def run_sales_drivers_report(spark: SparkSession, sales_df: DataFrame, out: str) -> DataFrame:
+    """Write every driver table as a CSV report and return the key findings (also written)."""
+    from rxdemand.operators.report import key_findings
+    from rxdemand.sources.sinks import stored, write_report
+
+    tables = {
+        "correlations": A.target_correlations(sales_df),
+        "season": A.season_sales_stats(sales_df),
+        "season_spread": A.seasonal_spread(sales_df),
+        "outbreak": A.outbreak_impact(sales_df),
+        "price": A.price_sensitivity(sales_df),
+        "effectiveness": A.effectiveness_impact(sales_df),
+        "availability": A.availability_impact(sales_df),
+        "delay": A.delay_impact(sales_df),
+        "promotion": A.promotion_lift(sales_df),
+        "drug_promotion": A.drug_promotion_means(sales_df),
+        "interaction": A.interaction_table(sales_df),
+    }
+    kept = {}
+    for name, df in tables.items():
+        kept[name] = stored(spark, df, f"{out}/tables/{name}")
+        write_report(kept[name], f"{out}/reports/{name}")
+    findings = key_findings(kept["correlations"], kept["drug_promotion"], kept["season_spread"], kept["outbreak"],
+                            kept["price"], kept["effectiveness"], kept["availability"])
+    result = stored(spark, findings, f"{out}/findings")
+    write_report(result, f"{out}/reports/findings")
+    return result
+
+
+def sales_drivers_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole sales-drivers analysis: driver tables as reports, key findings returned."""
+    from rxdemand.plans.common import output_dir
+
+    return run_sales_drivers_report(spark, sales(spark, root), output_dir(spark, "sales_drivers_report"))
+
+
+def seasonal_top_drugs(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal analysis job: season means and counts and the top-drug season matrix as reports; top three per season."""
+    from pyspark.sql import functions as F
+
+    from rxdemand.plans.common import output_dir
+    from rxdemand.sources.sinks import stored, write_report
+
+    out = output_dir(spark, "seasonal_top_drugs")
+    rows = sales(spark, root).na.drop(subset=["units_sold", "Season"])
+    write_report(rows.groupBy("Season").agg(F.avg("units_sold").alias("mean_units"), F.count(F.lit(1)).alias("row_count")),
+                 f"{out}/season_means")
+    top = A.keep_top_drugs(rows, 10)
+    seasons = ["Itumba", "Icyi", "Umuhindo", "Urugaryi"]
+    write_report(top.groupBy("Drug_ID").pivot("Season", seasons).agg(F.avg("units_sold")), f"{out}/drug_season_matrix")
+    return stored(spark, A.seasonal_top_drugs(rows), f"{out}/top_drugs")
