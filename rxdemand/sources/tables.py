@@ -122,6 +122,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def arrival_glob(root: str, name: str) -> str:
+    """Glob of a table's delivery files: the stored file and any later ``<name>-<n>.parquet`` deliveries."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     schema = SCHEMAS.get(name)
