@@ -218,3 +218,37 @@ SELECT sale_id, Pharmacy_Name, Province, Drug_ID, coalesce(ATC_Code, 'Unknown')
        expiration_date, stock_entry_timestamp, sale_timestamp
 FROM kept, m
 """
+
+
+def drop_incomplete(df: DataFrame, how: str = "any", subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows that are null in any (``how='any'``) or all (``how='all'``) of ``subset`` (default every column)."""
+    return df.na.drop(how=how, subset=list(subset) if subset else None)
+
+
+def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Fill null cells with per-column defaults (the categorical training defaults unless given)."""
+    defaults = {c: v for c, v in (defaults or CATEGORICAL_DEFAULTS).items() if c in df.columns}
+    return df.na.fill(defaults) if defaults else df
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric", exclude: Sequence[str] = (TARGET, "Date")) -> list[str]:
+    """Names of the numeric or the text columns of ``df``, leaving out ``exclude``."""
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+    want = numeric if kind == "numeric" else (T.StringType,)
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, want) and f.name not in set(exclude)]
+
+
+def filter_sales(df: DataFrame, pharmacy: str | None = None, drugs: Sequence[str] | None = None) -> DataFrame:
+    """Rows of one pharmacy and/or a list of drugs."""
+    if pharmacy is not None:
+        df = df.filter(F.col("Pharmacy_Name") == pharmacy)
+    if drugs:
+        df = df.filter(F.col("Drug_ID").isin(list(drugs)))
+    return df
+
+
+def align_features(df: DataFrame, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Project to a model's feature order; features the table lacks become 0.0."""
+    present = set(df.columns)
+    cols = [F.col(c).cast("double").alias(c) if c in present else F.lit(0.0).alias(c) for c in order]
+    return df.select(*keep, *cols)

@@ -240,3 +240,34 @@ def proxy_features(requests: DataFrame) -> DataFrame:
     cols["Avg_Drug_Price"] = price
     cols["Promotion_Holiday"] = num("Promotion") * num("Holiday_Week")
     return requests.select("request_id", *[cols[c].cast("double").alias(c) for c in PROXY_FEATURES])
+
+
+def score_with_model(requests: DataFrame, model, as_of: dt.date, feature_order: list[str] | None = None) -> DataFrame:
+    """Score point requests with a fitted pipeline on their history-free features; rule-based otherwise.
+
+    Requests without a pharmacy or drug are rejected.  Requests the model
+    cannot score (a null prediction) fall back to the rule-based estimate
+    with status ``fallback``; the others get status ``model``.
+    """
+    feats = request_features(requests)
+    if feature_order:
+        from rxdemand.operators.cleaning import align_features
+
+        feats = align_features(feats, feature_order, keep=["request_id"])
+    scored = model.transform(feats).select("request_id", F.col("prediction").alias("_model"))
+    rules = score_points(normalize(requests, as_of))
+    units = F.greatest(F.lit(0.0), F.bround(F.col("_model"), 0)).cast("int")
+    joined = rules.join(scored, "request_id", "left")
+    ok = F.col("status") != "rejected"
+    return joined.select(
+        "request_id",
+        F.when(~ok, "rejected").when(F.col("_model").isNotNull(), "model").otherwise("fallback").alias("status"),
+        "Pharmacy_Name", "Drug_ID", "Date",
+        F.when(~ok, F.lit(None)).when(F.col("_model").isNotNull(), units).otherwise(F.col("prediction")).alias("prediction"),
+    )
+
+
+def legacy_check(requests: DataFrame) -> DataFrame:
+    """The legacy service's lenient check: pharmacy, province, drug and date must be given."""
+    missing = F.greatest(*[P.blank(c) for c in ("Pharmacy_Name", "Province", "Drug_ID", "Date")])
+    return requests.select("request_id", (~missing).alias("valid"), F.when(missing, F.lit("missing_field")).alias("error"))
