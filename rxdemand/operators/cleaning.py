@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxdemand.functions import domain as D
-from rxdemand.operators.stats import exact_quantiles
+from rxdemand.operators.stats import exact_quantiles, literal, statistic
 
 REQUIRED_COLUMNS = [
     "Pharmacy_Name", "Province", "Drug_ID", "ATC_Code", "Date", "units_sold", "available_stock", "Season",
@@ -85,17 +85,17 @@ def require_target(df: DataFrame) -> None:
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> F.Column:
-    """Exact medians of ``columns`` (0 for an all-null column) as one array-valued scalar subquery.
+    """Exact medians of ``columns`` (0 for an all-null column) as an array literal.
 
-    The columns are unpivoted so one distributed position pass serves all of them.
+    The columns are unpivoted so one distributed position pass serves all of
+    them; the result has one row per column.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(columns)
     ])).alias("_e")).select("_e._c", "_e._x")
     q = exact_quantiles(long, "_x", [0.5], ["_c"], ["_m"])
-    per = q.select(F.map_from_entries(F.collect_list(F.struct("_c", "_m"))).alias("_mm"))
-    mm = per.scalar()
-    return F.array(*[F.coalesce(F.try_element_at(mm, F.lit(i)), F.lit(0.0)) for i in range(len(columns))])
+    found = {r["_c"]: r["_m"] for r in q.select("_c", "_m").collect()}
+    return F.array(*[F.lit(float(found.get(i) or 0.0)) for i in range(len(columns))])
 
 
 def clean_training_rows(df: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def clean_training_rows(df: DataFrame) -> DataFrame:
 
 def recent_window(df: DataFrame, days: int = 30) -> DataFrame:
     """Rows whose Date is at most ``days`` days before the table's last Date."""
-    last = df.agg(F.max("Date")).scalar()
-    return df.filter(F.col("Date") >= F.date_sub(last, days))
+    last = statistic(df, F.max("Date"))
+    return df.filter(F.col("Date") >= F.date_sub(literal(last).cast("date"), days))
 
 
 def hash_rank(seed: int, key: str) -> F.Column:
@@ -149,9 +149,11 @@ def split_label(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, key:
     limit = format(int(test_fraction * 16 ** 8), "08x")
     digest = F.substring(hash_rank(seed, key), 1, 8)
     by_hash = F.when(digest < F.lit(limit), F.lit("test")).otherwise(F.lit("train"))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("k")).select(F.struct("n", "k")).scalar()
-    small = F.when(F.col(key) == stats["k"], F.lit("test")).otherwise(F.lit("train"))
-    return df.withColumn("split", F.when(stats["n"] < 10, small).otherwise(by_hash))
+    n = statistic(df, F.count(F.lit(1)))
+    if n is not None and n < 10:
+        last = statistic(df, F.max(key))
+        return df.withColumn("split", F.when(F.col(key) == literal(last), F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn("split", by_hash)
 
 
 # Reference SQL (DuckDB) for the cleaning operators over the stored sales table.

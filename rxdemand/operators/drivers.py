@@ -6,7 +6,7 @@ keys are left out.  "Mean" is the mean of non-null ``units_sold``;
 ``row_count`` counts rows with non-null units.  Top-k lists break ties by
 key so results never depend on partitioning.  Quantile bin edges come from
 ``exact_quantiles``, which never gathers a group into one task, and are
-attached to rows as a single scalar subquery.
+computed before binning; the handful of edge values enter the plan as literals.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxdemand.functions import domain as D
-from rxdemand.operators.stats import exact_quantiles, lift_pct, pearson
+from rxdemand.operators.stats import exact_quantiles, lift_pct, literal, pearson, statistic
 
 UNITS = "units_sold"
 
@@ -245,23 +245,23 @@ def drug_outbreak_profile(sales: DataFrame, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- quantile bins
 
 
-def _edges(sales: DataFrame, column: str, probs: list[float]) -> Column:
-    """Interpolated quantile edges of ``column`` as one array-valued scalar subquery."""
-    q = exact_quantiles(sales, column, probs, names=[f"e{i}" for i in range(len(probs))])
-    return q.select(F.array(*[F.col(f"e{i}") for i in range(len(probs))]).alias("edges")).scalar()
+def _edges(sales: DataFrame, column: str, probs: list[float]) -> list:
+    """Interpolated quantile edges of ``column`` (one row of statistics, computed before binning)."""
+    q = exact_quantiles(sales, column, probs, names=[f"e{i}" for i in range(len(probs))]).first()
+    return [None] * len(probs) if q is None else [q[f"e{i}"] for i in range(len(probs))]
 
 
-def _bin(value: Column, edges: Column, labels: list[str]) -> tuple[Column, Column]:
+def _bin(value: Column, edges: list, labels: list[str]) -> tuple[Column, Column]:
     """Label and 1-based rank of the first right-closed bin holding ``value``; the minimum goes to the first."""
     label, rank = F.lit(None).cast("string"), F.lit(None).cast("int")
     for i in reversed(range(len(labels))):
-        hit = (value >= edges[0]) & (value <= edges[i + 1])
+        hit = (value >= literal(edges[0])) & (value <= literal(edges[i + 1]))
         label = F.when(hit, F.lit(labels[i])).otherwise(label)
         rank = F.when(hit, F.lit(i + 1)).otherwise(rank)
     return label, rank
 
 
-def binned(sales: DataFrame, column: str, labels: list[str], name: str, edges: Column | None = None) -> DataFrame:
+def binned(sales: DataFrame, column: str, labels: list[str], name: str, edges: list | None = None) -> DataFrame:
     """``sales`` rows with a value of ``column``, labelled by its equal-count quantile bin."""
     k = len(labels)
     edges = edges if edges is not None else _edges(sales, column, [i / k for i in range(k + 1)])
@@ -277,11 +277,12 @@ def _bin_table(sales: DataFrame, column: str, labels: list[str], name: str, lift
     out = F.broadcast(_labels(sales.sparkSession, labels, name, "bin_rank")).join(g, name, "left")
     whole = Window.partitionBy(F.lit(0))
     mean_of = {x: F.max(F.when(F.col(name) == x, F.col("mean_units"))).over(whole) for x in lift}
+    arr = literal(edges).cast("array<double>")
     return out.select(
         name,
         "bin_rank",
-        F.element_at(edges, F.col("bin_rank")).alias("lower_edge"),
-        F.element_at(edges, F.col("bin_rank") + 1).alias("upper_edge"),
+        F.element_at(arr, F.col("bin_rank")).alias("lower_edge"),
+        F.element_at(arr, F.col("bin_rank") + 1).alias("upper_edge"),
         "mean_units",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         lift_pct(mean_of[lift[0]], mean_of[lift[1]]).alias("lift_pct"),
@@ -358,8 +359,8 @@ def effectiveness_impact(sales: DataFrame) -> DataFrame:
     g = sales.filter(F.col("Effectiveness_Rating").isNotNull()).groupBy("Effectiveness_Rating").agg(
         mean_units(), row_count()
     )
-    r = sales.agg(pearson("Effectiveness_Rating", UNITS)).scalar()
-    return g.select("Effectiveness_Rating", "mean_units", "row_count", r.alias("rating_correlation"))
+    r = statistic(sales, pearson("Effectiveness_Rating", UNITS))
+    return g.select("Effectiveness_Rating", "mean_units", "row_count", literal(r).cast("double").alias("rating_correlation"))
 
 
 def promotion_lift(sales: DataFrame) -> DataFrame:
@@ -529,13 +530,15 @@ def monthly_growth(sales: DataFrame, k: int = 5, min_months: int = 4) -> DataFra
 def stock_histogram(sales: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histogram of available stock; the maximum falls in the last bin."""
     v = F.col("available_stock")
-    rng = sales.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).select(F.array("lo", "hi")).scalar()
-    lo, hi = rng[0], rng[1]
+    rng = sales.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if rng is None or rng["lo"] is None:
+        return sales.sparkSession.createDataFrame([], "bin int, lower_edge double, upper_edge double, row_count bigint")
+    lo, hi = F.lit(float(rng["lo"])), F.lit(float(rng["hi"]))
     width = (hi - lo) / F.lit(float(bins))
     b = F.when(width == 0, F.lit(0)).otherwise(F.least(F.floor((v - lo) / width), F.lit(bins - 1))).cast("int")
     counts = sales.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
     spark = sales.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin")).filter(lo.isNotNull())
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = F.broadcast(all_bins).join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -578,10 +581,12 @@ def approx_drug_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_price_quintiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Price quintile table from sketch-based inner edges and exact outer edges."""
     p = F.col("Price_Per_Unit")
-    inner = sales.agg(
+    row = sales.agg(
         F.min(p).alias("lo"), F.max(p).alias("hi"), F.percentile_approx(p, [0.2, 0.4, 0.6, 0.8], accuracy).alias("q")
-    ).select(F.array(F.col("lo"), F.col("q")[0], F.col("q")[1], F.col("q")[2], F.col("q")[3], F.col("hi")).alias("e")).scalar()
-    label, rank = _bin(p, inner, PRICE_LABELS)
+    ).first()
+    edges = [row["lo"], *(row["q"] or [None] * 4), row["hi"]]
+    label, rank = _bin(p, edges, PRICE_LABELS)
+    inner = literal(edges).cast("array<double>")
     rows = sales.filter(p.isNotNull()).withColumn("price_category", label)
     g = rows.groupBy("price_category").agg(mean_units(), row_count())
     lab = _labels(sales.sparkSession, PRICE_LABELS, "price_category", "bin_rank")

@@ -26,7 +26,7 @@ from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.operators.kernel import RandomFourierFeatures
-from rxdemand.operators.stats import exact_quantiles, ordered_positions, shared_dir
+from rxdemand.operators.stats import exact_quantiles, literal, ordered_positions, shared_dir, statistic
 
 LABEL = "units_sold"
 CORE = ["Season_Numeric", "Price_Per_Unit", "available_stock", "Effectiveness_Rating", "Promotion",
@@ -51,10 +51,10 @@ ENCODED = ["Pharmacy_Name", "Province", "Drug_ID", "ATC_Code", "Season", "Popula
 def standardize(sales: DataFrame, columns: Sequence[str] = STANDARDIZED) -> DataFrame:
     """(x - mean) / population deviation per column over the whole table; 0 for a constant column."""
     stats = sales.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in columns])
-    st = stats.select(F.struct(*columns).alias("st")).scalar()
+    st = stats.first()
     out = [F.col("sale_id")]
     for c in columns:
-        m, s = st[c]["m"], st[c]["s"]
+        m, s = literal(st[c]["m"]), literal(st[c]["s"])
         out.append(F.when(F.col(c).isNull(), F.lit(None)).when(s == 0, F.lit(0.0))
                    .otherwise((F.col(c) - m) / s).cast("double").alias(c))
     return sales.select(*out)
@@ -98,10 +98,11 @@ def one_hot(train: DataFrame, df: DataFrame, columns: Sequence[str] = CATEGORICA
 def contiguous_folds(df: DataFrame, k: int = 5, key: str = "sale_id") -> Column:
     """Fold number 0..k-1 by position in key order (contiguous, unshuffled), from exact cut points."""
     cuts = exact_quantiles(df, key, [i / k for i in range(1, k)], names=[f"c{i}" for i in range(1, k)])
-    arr = cuts.select(F.array(*[F.col(f"c{i}") for i in range(1, k)])).scalar()
+    row = cuts.first()
     fold = F.lit(0)
-    for i in range(k - 1):
-        fold = fold + F.when(F.col(key) > arr[i], 1).otherwise(0)
+    for i in range(1, k):
+        if row is not None and row[f"c{i}"] is not None:
+            fold = fold + F.when(F.col(key) > F.lit(row[f"c{i}"]), 1).otherwise(0)
     return fold
 
 
@@ -119,7 +120,7 @@ def focused_features(clean: DataFrame, test_fraction: float = 0.2, seed: int = 4
     hist = SE.history_features(clean, leak_free=True).drop("Province_Drug_Avg")
     train = base.filter(F.col("split") == "train")
     pd_mean = train.groupBy("Province", "Drug_ID").agg(F.avg(LABEL).alias("Province_Drug_Avg"))
-    overall = train.agg(F.avg(LABEL)).scalar()
+    overall = literal(statistic(train, F.avg(LABEL))).cast("double")
     out = (
         base.join(hist, "sale_id", "left")
         .join(pd_mean, ["Province", "Drug_ID"], "left")

@@ -4,7 +4,8 @@ Each plan has one row per (drug, pharmacy) series and bands the series by
 its days of supply.  All plans are one aggregation per series: the latest
 stock is a ``max_by`` over ``(Date, sale_id)``, so a hot pharmacy or drug is
 pre-aggregated on the map side instead of being gathered into one task.
-The recent window's cut-off date is a scalar subquery, evaluated once.
+The recent window's cut-off date is computed first and enters the plan as a
+literal, so the date filter reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxdemand.functions import domain as D
+from rxdemand.operators.stats import literal, statistic
 
 # Restock bands and their ranks, most urgent first.
 BANDS = ["URGENT", "HIGH", "MEDIUM", "LOW"]
@@ -50,8 +52,8 @@ def _latest(value: str) -> Column:
 
 def recent_rows(sales: DataFrame, days: int = 30) -> DataFrame:
     """Rows whose Date is within ``days`` days before the table's last Date (inclusive)."""
-    last_date = sales.agg(F.max("Date")).scalar()
-    return sales.filter(F.col("Date") >= F.date_sub(last_date, days))
+    last_date = statistic(sales, F.max("Date"))
+    return sales.filter(F.col("Date") >= F.date_sub(literal(last_date).cast("date"), days))
 
 
 def restock_recent(sales: DataFrame, days: int = 30) -> DataFrame:

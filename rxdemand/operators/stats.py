@@ -21,6 +21,24 @@ from rxdemand.functions.domain import col
 from rxdemand.session import shared_dir
 
 
+def statistic(df: DataFrame, expr: Column):
+    """A single table-wide statistic (one aggregate value) brought to the driver.
+
+    Two-pass plans compute such a constant first and then fold it into the
+    second pass as a literal: the literal is planned once, can be pushed to
+    the scan (``Date >= cut-off`` prunes row groups), and is never recomputed.
+    """
+    row = df.agg(expr.alias("_s")).first()
+    return None if row is None else row["_s"]
+
+
+def literal(v) -> Column:
+    """A literal for a driver-side statistic, typed null when absent."""
+    if isinstance(v, (list, tuple)):
+        return F.array(*[literal(x) for x in v])
+    return F.lit(v) if v is not None else F.lit(None)
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson r over rows where both are non-null; null for fewer than two pairs or zero variance."""
     x, y = col(x), col(y)
