@@ -435,8 +435,8 @@ def categorical_impact(sales: DataFrame, skip: Sequence[str] = ("Season", "Suppl
         UNITS,
     ).select("_c.column_name", "_c.value", UNITS).filter(F.col("value").isNotNull())
     g = long.groupBy("column_name", "value").agg(mean_units(), row_count())
-    g = g.withColumn("_distinct", F.count(F.lit(1)).over(Window.partitionBy("column_name")))
-    g = g.filter(F.col("_distinct") <= max_values)
+    small = g.groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct")).filter(F.col("_distinct") <= max_values)
+    g = g.join(small.select("column_name"), "column_name", "left_semi")
     w = Window.partitionBy("column_name").orderBy(F.col("mean_units").desc_nulls_last(), F.col("value").asc())
     return g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "column_name", "value", "mean_units", "row_count", "rank"

@@ -23,8 +23,9 @@ def _clamped(c: str, low: float, high: float, default: float) -> str:
     return f"least(greatest(coalesce({S.dec(c)}, CAST({default} AS DOUBLE)), {low}), {high})"
 
 
-NORMALIZED_SQL = f"""
-SELECT request_id, CASE WHEN {_OK} THEN 'ok' ELSE 'rejected' END AS status,
+def normalized_sql(source: str = POINTS, keys: str = "request_id") -> str:
+    return f"""
+SELECT {keys}, CASE WHEN {_OK} THEN 'ok' ELSE 'rejected' END AS status,
   CASE WHEN {_OK} THEN trim(Pharmacy_Name) END AS Pharmacy_Name,
   CASE WHEN {_OK} THEN trim(Drug_ID) END AS Drug_ID,
   CASE WHEN {_OK} THEN CASE WHEN trim(Province) IN ({_PROVS}) THEN trim(Province) ELSE 'Kigali' END END AS Province,
@@ -32,9 +33,15 @@ SELECT request_id, CASE WHEN {_OK} THEN 'ok' ELSE 'rejected' END AS status,
   CASE WHEN {_OK} THEN coalesce({S.iso('Date')}, {AS_OF}) END AS Date,
   {', '.join(f"CASE WHEN {_OK} THEN {_clamped(c, lo, hi, d)} END AS {c}" for c, (lo, hi, d) in NORMAL_BOUNDS.items())},
   CASE WHEN {_OK} THEN lower(trim(Population_Density)) END AS _density
-FROM {POINTS} r
+FROM {source} r
 """
 
+
+NORMALIZED_SQL = normalized_sql()
+
+_RULE = S.rule_demand('available_stock', 'Price_Per_Unit', 'Promotion', 'Disease_Outbreak', 'Effectiveness_Rating',
+                      'Holiday_Week', 'Province', '_density')
+
 REQUEST_NORMALIZATION_SQL = f"""
 SELECT request_id, status, Pharmacy_Name, Drug_ID, Province, ATC_Code, Date, available_stock, Price_Per_Unit,
        Effectiveness_Rating, Competitor_Count, Promotion, Disease_Outbreak, Holiday_Week
@@ -43,9 +50,7 @@ FROM ({NORMALIZED_SQL})
 
 POINT_REQUEST_SCORING_SQL = f"""
 SELECT request_id, CASE WHEN status = 'ok' THEN 'fallback' ELSE 'rejected' END AS status, Pharmacy_Name, Drug_ID, Date,
-  CASE WHEN status = 'ok' THEN {S.rule_demand('available_stock', 'Price_Per_Unit', 'Promotion', 'Disease_Outbreak',
-                                              'Effectiveness_Rating', 'Holiday_Week', 'Province', '_density')} END
-    AS prediction
+  CASE WHEN status = 'ok' THEN {_RULE} END AS prediction
 FROM ({NORMALIZED_SQL})
 """
 
@@ -137,6 +142,10 @@ SELECT request_id, e IS NULL AS valid, e AS error FROM (SELECT request_id, {_LEN
 
 VALID_RANGES = f"(SELECT * FROM {RANGES} r WHERE {strict_error_sql()} IS NULL)"
 
+
+def valid_ranges(source: str = RANGES) -> str:
+    return f"(SELECT * FROM {source} r WHERE {strict_error_sql()} IS NULL)"
+
 _BASE = S.rule_demand(
     f"coalesce({S.dec('available_stock')}, 500.0)", f"coalesce({S.dec('Price_Per_Unit')}, 30.0)",
     f"coalesce({S.dec('Promotion')}, 0.0)", f"coalesce({S.dec('Disease_Outbreak')}, 0.0)",
@@ -150,9 +159,10 @@ _CONF = (
     + ") / 4.0)"
 )
 
-RANGE_DAILY_FORECAST_SQL = f"""
-WITH v AS (SELECT request_id, {S.iso('start_date')} AS s, {S.iso('end_date')} AS e, trim(ATC_Code) AS atc,
-                  {_BASE} AS base_demand, CAST({_CONF} AS DOUBLE) AS confidence FROM {VALID_RANGES} q),
+def daily_forecast_sql(valid: str = VALID_RANGES, key: str = "request_id") -> str:
+    return f"""
+WITH v AS (SELECT {key} AS request_id, {S.iso('start_date')} AS s, {S.iso('end_date')} AS e, trim(ATC_Code) AS atc,
+                  {_BASE} AS base_demand, CAST({_CONF} AS DOUBLE) AS confidence FROM {valid} q),
 d AS (SELECT request_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS forecast_date, atc,
              base_demand, confidence FROM v),
 m AS (SELECT *, {S.season_of_month('month(forecast_date)')} AS season FROM d),
@@ -163,18 +173,22 @@ FROM k
 """
 
 
+RANGE_DAILY_FORECAST_SQL = daily_forecast_sql()
+
+
 def _round_half_away(x: str, places: int) -> str:
     return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DOUBLE)"
 
 
-RANGE_REQUEST_SUMMARY_SQL = f"""
-WITH d AS ({RANGE_DAILY_FORECAST_SQL}),
+def summary_sql(valid: str = VALID_RANGES, key: str = "request_id") -> str:
+    return f"""
+WITH d AS ({daily_forecast_sql(valid, key)}),
 g AS (SELECT request_id, CAST(count(*) AS INTEGER) AS days, CAST(sum(final_demand) AS BIGINT) AS total_demand,
              avg(confidence) AS confidence FROM d GROUP BY request_id),
 s AS (SELECT request_id, season, count(*) AS n, min(forecast_date) AS first FROM d GROUP BY request_id, season),
 p AS (SELECT request_id, season AS primary_season FROM (
         SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY n DESC, first) AS rn FROM s) WHERE rn = 1),
-st AS (SELECT request_id, coalesce({S.dec('available_stock')}, 0.0) AS stock FROM {VALID_RANGES} q),
+st AS (SELECT {key} AS request_id, coalesce({S.dec('available_stock')}, 0.0) AS stock FROM {valid} q),
 c AS (SELECT g.*, p.primary_season, CAST(total_demand AS DOUBLE) / days AS mean,
              CASE WHEN total_demand = 0 THEN 999.0 ELSE st.stock / (CAST(total_demand AS DOUBLE) / days) END AS cover
       FROM g JOIN p USING (request_id) JOIN st USING (request_id))
@@ -185,6 +199,9 @@ SELECT request_id, days, total_demand, {_round_half_away('mean', 2)} AS daily_me
 FROM c
 """
 
+
+RANGE_REQUEST_SUMMARY_SQL = summary_sql()
+
 FORECAST_TOTALS_SQL = f"""
 WITH d AS ({RANGE_DAILY_FORECAST_SQL}),
 t AS (SELECT request_id, sum(final_demand) AS t FROM d GROUP BY request_id),
@@ -288,3 +305,34 @@ f AS (SELECT batch_id, record_index, coalesce(e, CASE WHEN k > 1 THEN 'duplicate
 b AS (SELECT batch_id, arg_min(error, record_index) AS batch_error FROM f WHERE error IS NOT NULL GROUP BY batch_id)
 SELECT batch_id, record_index, error IS NULL AS valid, error, batch_error FROM f LEFT JOIN b USING (batch_id)
 """
+
+
+_POINT_RECORDS = f"(SELECT * FROM ({REQUEST_BATCH_PARSE_SQL}) WHERE endpoint IN ('predict_batch', 'legacy_batch'))"
+
+# Reference SQL (DuckDB) for request_batch_scoring: per point batch, envelope status and scoring outcome.
+REQUEST_BATCH_SCORING_SQL = f"""
+WITH n AS ({normalized_sql(_POINT_RECORDS, "batch_id, record_index")}),
+sc AS (SELECT batch_id, status, CASE WHEN status = 'ok' THEN {_RULE} END AS prediction FROM n),
+per AS (SELECT batch_id, CAST(count(*) FILTER (WHERE status = 'ok') AS INTEGER) AS succeeded,
+               CAST(count(*) FILTER (WHERE status != 'ok') AS INTEGER) AS failed,
+               CAST(sum(prediction) AS BIGINT) AS total_prediction FROM sc GROUP BY batch_id),
+recs AS (SELECT batch_id, count(*) AS n FROM {_POINT_RECORDS} q GROUP BY batch_id),
+b AS (SELECT batch_id, json_valid(body) AS ok FROM request_batches WHERE endpoint IN ('predict_batch', 'legacy_batch'))
+SELECT b.batch_id, CASE WHEN NOT b.ok THEN 'unparsable' WHEN coalesce(recs.n, 0) = 0 THEN 'empty' ELSE 'ok' END AS envelope,
+       CAST(coalesce(recs.n, 0) AS INTEGER) AS total_records, coalesce(per.succeeded, 0) AS succeeded,
+       coalesce(per.failed, 0) AS failed,
+       CASE WHEN coalesce(recs.n, 0) > 0 THEN coalesce(per.succeeded, 0) / recs.n END AS success_rate,
+       per.total_prediction
+FROM b LEFT JOIN recs USING (batch_id) LEFT JOIN per USING (batch_id)
+"""
+
+_VALID_BATCH_RECORDS = f"""(SELECT q.* FROM {_RANGE_RECORDS} q JOIN ({BATCH_VALIDATION_SQL}) v
+  USING (batch_id, record_index) WHERE v.valid)"""
+
+# Reference SQL (DuckDB) for range_batch_forecast: every range-batch record with its validation and forecast summary.
+RANGE_BATCH_FORECAST_SQL = f"""
+WITH v AS ({BATCH_VALIDATION_SQL}),
+s AS ({summary_sql(_VALID_BATCH_RECORDS, "CAST(batch_id AS VARCHAR) || ':' || CAST(record_index AS VARCHAR)")})
+SELECT v.batch_id, v.record_index, v.valid, v.error, s.days, s.total_demand, s.days_of_cover, s.band, s.primary_season
+FROM v LEFT JOIN s ON s.request_id = CAST(v.batch_id AS VARCHAR) || ':' || CAST(v.record_index AS VARCHAR)
+"""

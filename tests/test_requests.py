@@ -42,3 +42,10 @@ def test_request_job_matches_reference_sql(spark, data_root, name, sql):
     job = getattr(jobs, name)
     for root in scale_dirs(data_root):
         assert_same(job(spark, root), duck(root), sql, rel=1e-9, abs_=1e-9)
+
+
+@pytest.mark.parametrize("name,sql", [("request_batch_scoring", Q.REQUEST_BATCH_SCORING_SQL),
+                                      ("range_batch_forecast", Q.RANGE_BATCH_FORECAST_SQL)])
+def test_batch_jobs_match_reference_sql(spark, data_root, name, sql):
+    for root in scale_dirs(data_root):
+        assert_same(getattr(jobs, name)(spark, root), duck(root), sql, rel=1e-9, abs_=1e-9)
