@@ -478,21 +478,69 @@ MATRIX_COLUMNS = [
 ]
 
 
+def pairwise_moments(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ordered pair of columns, sums over the rows where both are non-null, in one scan.
+
+    Each Arrow batch is reduced with matrix products to d x d co-moment
+    matrices of values centred on the column means (computed first), so a
+    task emits O(d^2) numbers however many rows it reads; Spark then adds the
+    matrices up.  Per pair: n, sums of x and y, of squares, of products, and
+    the minimum and maximum of x (equal exactly when x is constant on the pairs).
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = list(columns)
+    d = len(cols)
+    means = sales.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    mu = np.array([0.0 if means[c] is None else float(means[c]) for c in cols])
+    fields = ["n", "sx", "sxx", "sxy", "mn", "mx"]
+
+    def moments(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            mf = m.astype("float64")
+            xc = np.where(m, x - mu, 0.0)
+            mn = np.empty((d, d))
+            mx = np.empty((d, d))
+            for b in range(d):
+                both = m & m[:, b:b + 1]
+                mn[:, b] = np.where(both, x, np.inf).min(axis=0, initial=np.inf)
+                mx[:, b] = np.where(both, x, -np.inf).max(axis=0, initial=-np.inf)
+            out = {"n": mf.T @ mf, "sx": xc.T @ mf, "sxx": (xc * xc).T @ mf, "sxy": xc.T @ xc, "mn": mn, "mx": mx}
+            yield pd.DataFrame({k: [v.ravel().tolist()] for k, v in out.items()})
+
+    schema = ", ".join(f"{f} array<double>" for f in fields)
+    parts = sales.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(moments, schema)
+    cells = parts.select(F.posexplode(F.arrays_zip(*fields)).alias("pos", "v")).groupBy("pos").agg(
+        F.sum("v.n").alias("n"), F.sum("v.sx").alias("sx"), F.sum("v.sxx").alias("sxx"), F.sum("v.sxy").alias("sxy"),
+        F.min("v.mn").alias("mn"), F.max("v.mx").alias("mx"),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return cells.select(
+        F.element_at(names, (F.col("pos") / d).cast("int") + 1).alias("column_a"),
+        F.element_at(names, (F.col("pos") % d).cast("int") + 1).alias("column_b"),
+        (F.col("pos") / d).cast("int").alias("_i"), (F.col("pos") % d).cast("int").alias("_j"),
+        "n", "sx", "sxx", "sxy", "mn", "mx",
+    )
+
+
 def correlation_matrix(sales: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
-    """All ordered pairs of numeric columns, each correlated over its own complete rows, in one scan."""
-    columns = list(columns)
-    aggs, entries = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [pearson(a, b).alias(f"r{tag}"), F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"n{tag}")]
-    wide = sales.agg(*aggs)
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            tag = f"{min(i, j)}_{max(i, j)}"
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"r{tag}").alias("correlation"), F.col(f"n{tag}").alias("pairs")))
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    """All ordered pairs of numeric columns, each correlated over its own complete rows."""
+    cells = pairwise_moments(sales, columns)
+    a = cells.alias("a")
+    b = cells.select(F.col("_i").alias("_j"), F.col("_j").alias("_i"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
+                     F.col("mn").alias("mny"), F.col("mx").alias("mxy"))
+    j = a.join(b, ["_i", "_j"])
+    n = F.col("n")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    defined = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("mny") < F.col("mxy"))
+    r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(vx * vy))))
+    r = F.when(F.col("_i") == F.col("_j"), F.when(defined, F.lit(1.0))).otherwise(r)
+    return j.select("column_a", "column_b", r.alias("correlation"), n.cast("bigint").alias("pairs"))
 
 
 # --------------------------------------------------------------------------- time
