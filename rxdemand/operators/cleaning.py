@@ -98,14 +98,22 @@ def medians(df: DataFrame, columns: Sequence[str]) -> F.Column:
     return F.array(*[F.lit(float(found.get(i) or 0.0)) for i in range(len(columns))])
 
 
-def clean_training_rows(df: DataFrame) -> DataFrame:
-    """Rows with a target, categorical defaults filled, numeric nulls filled with exact medians.
+def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> F.Column:
+    """Sketch-based medians (rank error at most n / accuracy) of ``columns``, 0 for an all-null column."""
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns]).first()
+    return F.array(*[F.lit(float(row[c]) if row[c] is not None else 0.0) for c in columns])
 
-    Integer columns keep their type, so a fractional median is truncated toward zero.
+
+def clean_training_rows(df: DataFrame, exact: bool = True) -> DataFrame:
+    """Rows with a target, categorical defaults filled, numeric nulls filled with medians.
+
+    Medians are exact by default; ``exact=False`` uses a one-pass sketch,
+    which suits imputing model inputs.  Integer columns keep their type, so a
+    fractional median is truncated toward zero.
     """
     kept = df.filter(F.col(TARGET).isNotNull())
     present = [c for c in MEDIAN_COLUMNS if c in kept.columns]
-    med = medians(kept, present) if present else None
+    med = (medians(kept, present) if exact else approx_medians(kept, present)) if present else None
     out = kept
     for c, v in CATEGORICAL_DEFAULTS.items():
         if c in out.columns:
