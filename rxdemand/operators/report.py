@@ -55,7 +55,7 @@ def anova(sales: DataFrame, factors: Sequence[str] = ANOVA_FACTORS, alpha: float
 
 def key_findings(correlations: DataFrame, drug_promotion: DataFrame, spread: DataFrame, outbreak: DataFrame,
                  price: DataFrame, effectiveness: DataFrame, availability: DataFrame) -> DataFrame:
-    """One row per headline finding, built from the driver tables (each already small)."""
+    """One row per headline finding, built from the sales-driver tables (each already small)."""
     spark = correlations.sparkSession
     pos = correlations.filter(F.col("correlation") > 0).orderBy(F.col("correlation").desc(), "column_name").limit(3)
     corr = pos.withColumn("_i", F.row_number().over(Window.orderBy(F.col("correlation").desc(), "column_name"))).select(

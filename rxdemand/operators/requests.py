@@ -271,3 +271,37 @@ def legacy_check(requests: DataFrame) -> DataFrame:
     """The legacy service's lenient check: pharmacy, province, drug and date must be given."""
     missing = F.greatest(*[P.blank(c) for c in ("Pharmacy_Name", "Province", "Drug_ID", "Date")])
     return requests.select("request_id", (~missing).alias("valid"), F.when(missing, F.lit("missing_field")).alias("error"))
+
+
+SERVING_FEATURES = [
+    "Season_Numeric", "Price_Per_Unit", "available_stock", "Effectiveness_Rating", "Promotion",
+    "Population_Density_Numeric", "Income_Level_Numeric", "Seasonal_Multiplier", "Stock_Turnover_Ratio",
+    "Days_Until_Expiry", "Days_Since_Stock_Entry", "Price_Effectiveness_Ratio", "Promo_Demo_Impact",
+]
+
+
+def sales_serving_features(sales: DataFrame) -> DataFrame:
+    """The history-free request features computed from sales rows, so a model trained on sales can score requests.
+
+    The same defaults and formulas as ``request_features`` apply, with the
+    sale's typed columns in place of request text.
+    """
+    price = F.coalesce(F.col("Price_Per_Unit"), F.lit(30.0))
+    stock = F.coalesce(F.col("available_stock"), F.lit(0.0))
+    rating = F.coalesce(F.col("Effectiveness_Rating").cast("double"), F.lit(5.0))
+    promo = F.coalesce(F.col("Promotion").cast("double"), F.lit(0.0))
+    season = F.trim(F.col("Season"))
+    dens = D.density_code(F.lower(F.trim(F.col("Population_Density"))))
+    inc = D.income_code(F.lower(F.trim(F.col("Income_Level"))))
+    return sales.filter(F.col("units_sold").isNotNull()).select(
+        "sale_id", "units_sold",
+        D.season_code(season).cast("double").alias("Season_Numeric"), price.alias("Price_Per_Unit"),
+        stock.alias("available_stock"), rating.alias("Effectiveness_Rating"), promo.alias("Promotion"),
+        dens.cast("double").alias("Population_Density_Numeric"), inc.cast("double").alias("Income_Level_Numeric"),
+        D.serving_multiplier(F.trim(F.col("ATC_Code")), season).alias("Seasonal_Multiplier"),
+        F.coalesce(F.try_divide(F.lit(0.1) * stock, stock + F.lit(1.0)), F.lit(0.0)).alias("Stock_Turnover_Ratio"),
+        F.coalesce(F.date_diff(F.to_date("expiration_date"), F.col("Date")), F.lit(60)).cast("double").alias("Days_Until_Expiry"),
+        F.coalesce(F.date_diff(F.col("Date"), F.to_date("stock_entry_timestamp")), F.lit(30)).cast("double").alias("Days_Since_Stock_Entry"),
+        F.coalesce(F.try_divide(price, rating + F.lit(0.1)), F.lit(0.0)).alias("Price_Effectiveness_Ratio"),
+        (promo * dens * inc).cast("double").alias("Promo_Demo_Impact"),
+    )

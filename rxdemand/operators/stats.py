@@ -57,37 +57,44 @@ def lift_pct(a: Column, b: Column) -> Column:
     return (F.try_divide(a, b) - F.lit(1.0)) * F.lit(100.0)
 
 
-def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_pos`` (0-based position within ``keys`` in ``order``) and ``_n`` (group size).
-
-    ``order`` must make rows unique within a group for positions to be
-    reproducible; otherwise ties are numbered in an arbitrary order, which is
-    still correct for order statistics of the ordering columns.  The sorted
-    frame is checkpointed so that positions are fixed before they are used.
-    Null keys are allowed.
-    """
-    keys, order = list(keys), list(order)
-    shared_dir(df.sparkSession)
+def _positions(df: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``_pos`` and ``_n``, one row per group with ``_n``); see ``ordered_positions``."""
+    spark = df.sparkSession
+    shared_dir(spark)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys + order]
     ranged = (
         df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist()
     )
-    runs = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    fixed = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    runs = fixed.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     runs = runs.withColumn(
         "_before", F.sum("_cnt").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("_n", F.sum("_cnt").over(by_key))
-    cond = [ranged["_pid"] == runs["_pid"]] + [ranged[k].eqNullSafe(runs[k]) for k in keys]
-    joined = ranged.join(runs, cond, "inner").select(
-        ranged["*"], runs["_first"], runs["_before"], runs["_n"]
-    )
-    return joined.withColumn(
+    cond = [fixed["_pid"] == runs["_pid"]] + [fixed[k].eqNullSafe(runs[k]) for k in keys]
+    joined = fixed.join(runs, cond, "inner").select(fixed["*"], runs["_first"], runs["_before"], runs["_n"])
+    pos = joined.withColumn(
         "_pos", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first")
     ).drop("_pid", "_mid", "_first", "_before", "_cnt")
+    sizes = runs.groupBy(*keys).agg(F.max("_n").alias("_n"))
+    return pos, sizes
+
+
+def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_pos`` (0-based position within ``keys`` in ``order``) and ``_n`` (group size).
+
+    ``order`` must make rows unique within a group for positions to be
+    reproducible; otherwise ties are numbered in an arbitrary order, which is
+    still correct for order statistics of the ordering columns.  The sorted
+    frame is checkpointed so that positions are fixed before they are used.
+    Null keys are allowed.
+    """
+    return _positions(df, list(keys), list(order))[0]
 
 
 def exact_quantiles(
@@ -95,15 +102,17 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles (position p * (n - 1)) of non-null ``value`` per group.
 
-    Returns one row per non-null group with ``n`` and one column per probability.
+    Returns one row per non-null group with ``n`` and one column per
+    probability.  After the sort, one join picks the few rows at the wanted
+    positions (at most two per probability and group; adaptive execution
+    broadcasts that side when it is small); the rest works on per-group tables.
     """
     keys = list(keys)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for k in keys:
         vals = vals.filter(F.col(k).isNotNull())
-    pos = ordered_positions(vals, keys, ["_v"])
-    sizes = pos.groupBy(*keys).agg(F.max("_n").alias("_n"))
+    pos, sizes = _positions(vals, keys, ["_v"])
     targets = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
     wanted = (
         sizes.select(*keys, "_n", F.explode(targets).alias("_t"))
@@ -112,9 +121,11 @@ def exact_quantiles(
         .withColumn("_lo", F.floor("_h"))
         .withColumn("_hi", F.ceil("_h"))
     )
-    at_lo = pos.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    at_hi = pos.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    both = wanted.join(at_lo, [*keys, "_lo"]).join(at_hi, [*keys, "_hi"])
+    at = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    picked = pos.join(at, [*keys, "_pos"]).select(*keys, "_pos", "_v")
+    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    both = wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
     both = both.withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
     out = both.groupBy(*keys, "_n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
     return out.select(*keys, F.col("_n").alias("n"), *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])

@@ -107,3 +107,14 @@ def pharmacy_performance(spark: SparkSession, root: str) -> DataFrame:
     return SE.pharmacy_performance(sales(spark, root))
 
 
+
+
+def group_mean_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mean units of each sales row's drug, pharmacy, season and (province, drug), over the whole table."""
+    rows = SE.group_mean_features(sales(spark, root))
+    return rows.select("sale_id", *SE.GROUP_MEAN_KEYS)
+
+
+def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion, outbreak and holiday interaction features of every sales row."""
+    return FE.interaction_features(sales(spark, root))

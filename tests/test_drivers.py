@@ -3,7 +3,7 @@ import pytest
 from rxdemand.operators import drivers_sql as Q
 from rxdemand.plans import analytics as jobs
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     ("top_drugs", Q.TOP_DRUGS_SQL),

@@ -12,7 +12,7 @@ from rxdemand.operators import models as M
 from rxdemand.operators.kernel import RandomFourierFeatures, fourier_weights
 from rxdemand.plans import models as jobs
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,sql", [("feature_standardization", M.FEATURE_STANDARDIZATION_SQL),
@@ -108,3 +108,17 @@ def test_focused_features_ignore_own_target(spark, data_root):
     a = M.focused_features(df).filter(F.col("sale_id") == target).select(*cols).first()
     b = M.focused_features(bumped).filter(F.col("sale_id") == target).select(*cols).first()
     assert a == b
+
+
+def test_model_request_scoring_laws(spark, data_root):
+    root = scale_dirs(data_root)[-1]
+    rows = jobs.model_request_scoring(spark, root).collect()
+    from rxdemand.plans.requests import points
+
+    assert len(rows) == points(spark, root).count()
+    for r in rows:
+        assert r["status"] in ("model", "fallback", "rejected")
+        if r["status"] == "rejected":
+            assert r["prediction"] is None
+        else:
+            assert r["prediction"] is not None and r["prediction"] >= 0

@@ -5,7 +5,7 @@ from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.plans import preparation as jobs
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     ("null_profile", C.NULL_PROFILE_SQL),
@@ -62,3 +62,10 @@ def test_missing_target_is_fatal(spark):
     audit = {(r["kind"], r["value"]): r["fatal"] for r in C.audit_schema(df).collect()}
     assert audit[("missing_column", "units_sold")] is True
     assert audit[("missing_column", "Season")] is False
+
+
+@pytest.mark.parametrize("name,sql", [("group_mean_features", SE.GROUP_MEAN_FEATURES_SQL),
+                                      ("interaction_features", FE.INTERACTION_FEATURES_SQL)])
+def test_row_features_match_reference_sql(spark, data_root, name, sql):
+    for root in scale_dirs(data_root):
+        assert_same(getattr(jobs, name)(spark, root), duck(root), sql, rel=1e-9, abs_=1e-9)

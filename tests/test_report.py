@@ -6,7 +6,7 @@ from rxdemand.functions.special import betainc, f_upper_tail
 from rxdemand.operators import drivers_sql as Q
 from rxdemand.plans import analytics as jobs
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,sql", [("sales_drivers_report", Q.SALES_DRIVERS_REPORT_SQL),

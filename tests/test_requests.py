@@ -6,7 +6,7 @@ from rxdemand.operators import requests_sql as Q
 from rxdemand.plans import requests as jobs
 from rxdemand.sources import requests as SR
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     ("numeric_coercion", Q.NUMERIC_COERCION_SQL),

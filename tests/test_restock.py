@@ -5,7 +5,7 @@ import pytest
 from rxdemand.operators import restock as R
 from rxdemand.plans import restock as jobs
 from tests.conftest import scale_dirs
-from tests.oracle_compare import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     (jobs.restock_recent, R.RESTOCK_RECENT_SQL, ["Drug_ID", "Pharmacy_Name"]),
