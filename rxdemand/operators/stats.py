@@ -3,10 +3,11 @@
 Exact quantiles are usually computed with ``percentile``/``median``, which
 hold every value of a group in one task's memory.  A group here may hold a
 third of the table (one season, one drug), so quantiles are found by
-position instead: values are range-partitioned and sorted (a hot group
-spreads over many partitions), each row gets its position inside its group
-from per-partition counts, and only the rows at the wanted positions are
-kept.  The per-partition count table has at most one row per (partition,
+position instead: values are counted per (group, value), the distinct values
+are range-partitioned and sorted (a hot group spreads over many
+partitions), each gets its cumulative count inside its group from
+per-partition totals, and only the values holding the wanted positions are
+kept.  The per-partition total table has at most one row per (partition,
 group) run, so it is small whatever the data size.
 """
 
@@ -97,22 +98,56 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _positions(df, list(keys), list(order))[0]
 
 
+def weighted_positions(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> tuple[DataFrame, DataFrame]:
+    """Cumulative weights of distinct values within each group, in value order.
+
+    ``df`` holds one row per (group, value) with a positive ``weight`` (a
+    count).  Returns (rows with ``_end`` = total weight up to and including
+    the row and ``_start`` = ``_end`` - weight, one row per group with ``_n``
+    = total weight).  The rows are range-partitioned by (group, value), so a
+    group with many distinct values spans many partitions; running sums are
+    taken per (partition, group) and offset by the weight of the group in
+    earlier partitions.
+    """
+    keys = list(keys)
+    shared_dir(df.sparkSession)
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
+    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id()).persist()
+    fixed = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    runs = fixed.groupBy("_pid", *keys).agg(F.sum(weight).alias("_w"))
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    runs = runs.withColumn(
+        "_before", F.coalesce(F.sum("_w").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_n", F.sum("_w").over(by_key))
+    local = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    run_sum = fixed.withColumn("_run", F.sum(weight).over(local))
+    cond = [run_sum["_pid"] == runs["_pid"]] + [run_sum[k].eqNullSafe(runs[k]) for k in keys]
+    rows = run_sum.join(runs, cond).select(run_sum["*"], runs["_before"], runs["_n"])
+    rows = rows.withColumn("_end", F.col("_before") + F.col("_run")).withColumn("_start", F.col("_end") - F.col(weight))
+    sizes = runs.groupBy(*keys).agg(F.max("_n").alias("_n"))
+    return rows.drop("_pid", "_run", "_before"), sizes
+
+
 def exact_quantiles(
     df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (), names: Sequence[str] | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles (position p * (n - 1)) of non-null ``value`` per group.
 
     Returns one row per non-null group with ``n`` and one column per
-    probability.  After the sort, one join picks the few rows at the wanted
-    positions (at most two per probability and group; adaptive execution
-    broadcasts that side when it is small); the rest works on per-group tables.
+    probability.  Values are first counted per (group, value), which the map
+    side pre-aggregates, so only distinct values are sorted; the value at
+    0-based position t is the one whose cumulative-count interval
+    [start, end) holds t.  One join picks the few distinct values holding the
+    wanted positions (at most two per probability and group).
     """
     keys = list(keys)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for k in keys:
         vals = vals.filter(F.col(k).isNotNull())
-    pos, sizes = _positions(vals, keys, ["_v"])
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_weight"))
+    cum, sizes = weighted_positions(counts, keys, "_v", "_weight")
     targets = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
     wanted = (
         sizes.select(*keys, "_n", F.explode(targets).alias("_t"))
@@ -121,10 +156,12 @@ def exact_quantiles(
         .withColumn("_lo", F.floor("_h"))
         .withColumn("_hi", F.ceil("_h"))
     )
-    at = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    picked = pos.join(at, [*keys, "_pos"]).select(*keys, "_pos", "_v")
-    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    tk = [f"_key{i}" for i in range(len(keys))]
+    at = wanted.select(*[F.col(k).alias(t) for k, t in zip(keys, tk)], F.explode(F.array("_lo", "_hi")).alias("_t")).distinct()
+    on = [F.col(k) == F.col(t) for k, t in zip(keys, tk)] + [(F.col("_start") <= F.col("_t")) & (F.col("_t") < F.col("_end"))]
+    picked = cum.select(*keys, "_v", "_start", "_end").join(at, on).select(*keys, "_t", "_v")
+    lo = picked.select(*keys, F.col("_t").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(*keys, F.col("_t").alias("_hi"), F.col("_v").alias("_vhi"))
     both = wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
     both = both.withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
     out = both.groupBy(*keys, "_n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
