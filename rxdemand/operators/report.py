@@ -7,12 +7,13 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxdemand.functions.special import f_upper_tail_series
 from rxdemand.operators.drivers import ANOVA_FACTORS, UNITS
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _f_tail(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return f_upper_tail_series(f, d1, d2)
 

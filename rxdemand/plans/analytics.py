@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxdemand.operators import drivers as A
-from rxdemand.plans.common import sales
+from rxdemand.operators.report import anova, key_findings
+from rxdemand.plans.common import output_dir, sales
+from rxdemand.sources.sinks import stored, write_report
 
 
 def top_drugs(spark: SparkSession, root: str) -> DataFrame:
@@ -165,16 +168,11 @@ def approx_price_quintiles(spark: SparkSession, root: str) -> DataFrame:
 
 def factor_anova(spark: SparkSession, root: str) -> DataFrame:
     """One-way analysis of variance of units sold per categorical factor."""
-    from rxdemand.operators.report import anova
-
     return anova(sales(spark, root))
 
 
 def run_sales_drivers_report(spark: SparkSession, sales_df: DataFrame, out: str) -> DataFrame:
     """Write every driver table as a CSV report and return the key findings (also written)."""
-    from rxdemand.operators.report import key_findings
-    from rxdemand.sources.sinks import stored, write_report
-
     tables = {
         "correlations": A.target_correlations(sales_df),
         "season": A.season_sales_stats(sales_df),
@@ -201,18 +199,11 @@ def run_sales_drivers_report(spark: SparkSession, sales_df: DataFrame, out: str)
 
 def sales_drivers_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole sales-drivers analysis: driver tables as reports, key findings returned."""
-    from rxdemand.plans.common import output_dir
-
     return run_sales_drivers_report(spark, sales(spark, root), output_dir(spark, "sales_drivers_report"))
 
 
 def seasonal_top_drugs(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal analysis job: season means and counts and the top-drug season matrix as reports; top three per season."""
-    from pyspark.sql import functions as F
-
-    from rxdemand.plans.common import output_dir
-    from rxdemand.sources.sinks import stored, write_report
-
     out = output_dir(spark, "seasonal_top_drugs")
     rows = sales(spark, root).na.drop(subset=["units_sold", "Season"])
     write_report(rows.groupBy("Season").agg(F.avg("units_sold").alias("mean_units"), F.count(F.lit(1)).alias("row_count")),
