@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxdemand.operators import cleaning as C
@@ -274,16 +274,17 @@ def forest_importance(model: PipelineModel, k: int = 15) -> list[tuple[str, floa
 
 
 def permutation_importance(model: PipelineModel, test: DataFrame, features: Sequence[str] = NUMERIC,
-                           buckets: int = 64, seed: int = 42) -> list[dict]:
+                           rows_per_bucket: int = 1_000_000, seed: int = 42) -> list[dict]:
     """R2 lost when each feature's values are permuted among the test rows.
 
-    Rows are spread over hash buckets and, within a bucket, each row takes
-    the feature value of the next row in a seeded random order (a cyclic
-    shift), so every permutation is computed by bounded window partitions.
+    Rows are spread over hash buckets of about ``rows_per_bucket`` rows and,
+    within a bucket, each row takes the feature value of the next row in a
+    seeded random order (a cyclic shift), so every permutation is computed by
+    window partitions of bounded size however large the test set.
     """
-    from pyspark.sql import Window
-
     shared_dir(test.sparkSession)
+    n = statistic(test, F.count(F.lit(1))) or 0
+    buckets = max(1, -(-n // rows_per_bucket))
     keyed = test.withColumn("_b", F.pmod(F.xxhash64("sale_id", F.lit(seed)), F.lit(buckets))).withColumn(
         "_r", F.xxhash64("sale_id", F.lit(seed + 1))
     )

@@ -122,3 +122,11 @@ def test_model_request_scoring_laws(spark, data_root):
             assert r["prediction"] is None
         else:
             assert r["prediction"] is not None and r["prediction"] >= 0
+
+
+def test_permutation_importance_ranks_the_planted_features(spark):
+    df, _ = _planted(spark, n=1000)
+    va = VectorAssembler(inputCols=["x1", "x2", "noise"], outputCol="features")
+    model = Pipeline(stages=[va, LinearRegression(labelCol="units_sold")]).fit(df)
+    res = {r["feature"]: r["importance"] for r in M.permutation_importance(model, df, ["x1", "x2", "noise"], rows_per_bucket=300)}
+    assert res["x1"] > res["x2"] > 0.5 and abs(res["noise"]) < 0.01
