@@ -182,14 +182,21 @@ def grade(r2: float) -> str:
     return "EXCELLENT" if r2 > 0.8 else "GOOD" if r2 > 0.6 else "MODERATE" if r2 > 0.4 else "POOR"
 
 
-def cross_validate(table: DataFrame, name: str, k: int = 5) -> list[float]:
-    """R2 on each of ``k`` contiguous folds, training on the others."""
-    scores = []
-    for f in range(k):
+def cross_validate(table: DataFrame, name: str, k: int = 5, parallelism: int = 2) -> list[float]:
+    """R2 on each of ``k`` contiguous folds, training on the others.
+
+    Up to ``parallelism`` folds are fitted at the same time (as MLlib's
+    ``CrossValidator`` does), so small fits keep the cluster busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def score(f: int) -> float:
         train, test = table.filter(F.col("fold") != f), table.filter(F.col("fold") == f)
         model = model_pipeline(name).fit(train)
-        scores.append(fit_metrics(model.transform(test))["r2"])
-    return scores
+        return fit_metrics(model.transform(test))["r2"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(score, range(k)))
 
 
 def compare_models(table: DataFrame, names: Sequence[str] = MODEL_ORDER, k: int = 5) -> tuple[list[dict], dict]:

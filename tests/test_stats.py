@@ -42,3 +42,33 @@ def test_global_quantiles_and_positions(spark):
         assert all(n == len(rows) for *_, n in rows)
         keys = [(v, i) for _, v, i, _ in rows]
         assert keys == sorted(keys)
+
+
+def test_approximate_quantiles_keep_their_rank_bounds(spark, data_root):
+    import math
+
+    from rxdemand.operators import drivers as A
+    from rxdemand.plans.common import sales
+    from tests.conftest import scale_dirs
+
+    df = sales(spark, scale_dirs(data_root)[-1])
+    pdf = df.select("Drug_ID", "units_sold", "Price_Per_Unit").toPandas()
+    for r in A.approx_drug_quartiles(df).collect():
+        v = np.sort(pdf[(pdf.Drug_ID == r["Drug_ID"]) & pdf.units_sold.notna()].units_sold.to_numpy())
+        assert r["n"] == len(v) and r["p25"] <= r["p50"] <= r["p75"]
+        for q, x in [(0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])]:
+            lo, hi = np.searchsorted(v, x, "left") + 1, np.searchsorted(v, x, "right")
+            target = math.ceil(q * len(v))
+            assert x in v and (lo - 0.01 * len(v) <= target <= hi + 0.01 * len(v))
+    prices = pdf.Price_Per_Unit.dropna().to_numpy()
+    rows = sorted(A.approx_price_quintiles(df).collect(), key=lambda r: r["bin_rank"])
+    assert rows[0]["lower_edge"] == prices.min() and rows[-1]["upper_edge"] == prices.max()
+    edges = [rows[0]["lower_edge"]] + [r["upper_edge"] for r in rows]
+    assert edges == sorted(edges)
+    counts = np.histogram(prices, bins=np.array(edges))[0] if len(set(edges)) == len(edges) else None
+    if counts is not None:
+        units = pdf.dropna(subset=["Price_Per_Unit"])
+        for i, r in enumerate(rows):
+            lo, hi = edges[i], edges[i + 1]
+            inside = units[(units.Price_Per_Unit <= hi) & ((units.Price_Per_Unit > lo) | (i == 0))]
+            assert r["row_count"] == inside.units_sold.notna().sum()
