@@ -336,3 +336,10 @@ s AS ({summary_sql(_VALID_BATCH_RECORDS, "CAST(batch_id AS VARCHAR) || ':' || CA
 SELECT v.batch_id, v.record_index, v.valid, v.error, s.days, s.total_demand, s.days_of_cover, s.band, s.primary_season
 FROM v LEFT JOIN s ON s.request_id = CAST(v.batch_id AS VARCHAR) || ':' || CAST(v.record_index AS VARCHAR)
 """
+
+# Reference SQL (DuckDB) for legacy_request_check.
+LEGACY_REQUEST_CHECK_SQL = f"""
+SELECT request_id, ok AS valid, CASE WHEN NOT ok THEN 'missing_field' END AS error
+FROM (SELECT request_id, {' AND '.join(S.present(c) for c in ['Pharmacy_Name', 'Province', 'Drug_ID', 'Date'])} AS ok
+      FROM {POINTS} r)
+"""

@@ -205,3 +205,8 @@ def metric_confidence(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_prediction_stats(spark: SparkSession, root: str) -> DataFrame:
     return ME.batch_prediction_stats(prediction_log(spark, root))
+
+
+def legacy_request_check(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy service's lenient check of point requests: pharmacy, province, drug and date given."""
+    return RQ.legacy_check(points(spark, root))

@@ -34,6 +34,7 @@ CASES = [
     ("residual_summary", ME.RESIDUAL_SUMMARY_SQL),
     ("metric_confidence", ME.METRIC_CONFIDENCE_SQL),
     ("batch_prediction_stats", ME.BATCH_PREDICTION_STATS_SQL),
+    ("legacy_request_check", Q.LEGACY_REQUEST_CHECK_SQL),
 ]
 
 
