@@ -11,7 +11,7 @@ from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.plans.common import output_dir, sales
-from rxdemand.sources.sinks import stored, write_report, write_summary
+from rxdemand.sources.sinks import stored, write_summary
 from rxdemand.sources.tables import read_sales, table_path
 
 log = logging.getLogger(__name__)
