@@ -11,7 +11,7 @@ from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.plans.common import output_dir, sales
-from rxdemand.sources.sinks import stored, write_summary
+from rxdemand.sources.sinks import stored, write_summary, write_table
 from rxdemand.sources.tables import read_sales, table_path
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,8 @@ def run_sales_ingest(spark: SparkSession, path: str, out: str, fmt: str = "parqu
 
     Raises ``MissingTargetError`` when the export has no units_sold column.
     Writes ``audit`` (findings), ``no_target`` (rows set aside), ``summary``
-    (counts) and ``clean`` (the training table), and returns the clean table.
+    (counts) and ``clean`` (the training table, partitioned by sale month so
+    date-windowed readers prune whole months), and returns the clean table.
     """
     raw = read_sales(spark, path, fmt)
     C.require_target(raw)
@@ -30,7 +31,10 @@ def run_sales_ingest(spark: SparkSession, path: str, out: str, fmt: str = "parqu
     for r in audit.filter(F.col("kind") == "missing_column").collect():
         log.warning("sales export lacks required column %s", r["value"])
     aside = stored(spark, raw.filter(F.col(C.TARGET).isNull()), f"{out}/no_target")
-    clean = stored(spark, C.clean_training_rows(raw), f"{out}/clean")
+    cleaned = C.clean_training_rows(raw)
+    columns = cleaned.columns
+    write_table(cleaned.withColumn("sale_month", F.date_format("Date", "yyyy-MM")), f"{out}/clean", partition_by=["sale_month"])
+    clean = spark.read.parquet(f"{out}/clean").select(*columns)
     write_summary(spark, {"rows_without_target": aside.count(), "audit_findings": audit.count()}, f"{out}/summary")
     return clean
 
