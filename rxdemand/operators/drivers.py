@@ -79,20 +79,31 @@ def keep_top_drugs(sales: DataFrame, k: int) -> DataFrame:
 # --------------------------------------------------------------------------- seasons
 
 
-def season_sales_stats(sales: DataFrame) -> DataFrame:
-    """Mean, exact median, count and sample deviation of units per stated season."""
-    rows = sales.filter(F.col("Season").isNotNull())
-    stats = rows.groupBy("Season").agg(
-        F.avg(UNITS).alias("mean_units"), F.count(UNITS).alias("row_count"), F.stddev_samp(UNITS).alias("std_units")
-    )
-    med = exact_quantiles(rows, UNITS, [0.5], ["Season"], ["median_units"]).drop("n")
-    out = stats.join(med, "Season", "left")
-    order = [F.col("mean_units").desc_nulls_last(), F.col("Season").asc()]
+def group_stats(sales: DataFrame, keys: Sequence[str], value: str = UNITS) -> DataFrame:
+    """Mean, exact median, count and sample deviation of ``value`` per group of non-null keys, highest mean first.
+
+    Groups whose values are all null keep a row with count 0 and null statistics.
+    """
+    keys = list(keys)
+    rows = sales
+    for k in keys:
+        rows = rows.filter(F.col(k).isNotNull())
+    stats = rows.groupBy(*keys).agg(
+        F.avg(value).alias("mean_units"), F.count(value).alias("row_count"), F.stddev_samp(value).alias("std_units")
+    )
+    med = exact_quantiles(rows, value, [0.5], keys, ["median_units"]).drop("n")
+    out = stats.join(med, keys, "left")
+    order = [F.col("mean_units").desc_nulls_last(), *[F.col(k).asc() for k in keys]]
     return out.withColumn("rank", rank_by(order)).select(
-        "Season", "mean_units", "median_units", "row_count", "std_units", "rank"
+        *keys, "mean_units", "median_units", "row_count", "std_units", "rank"
     )
 
 
+def season_sales_stats(sales: DataFrame) -> DataFrame:
+    """Mean, exact median, count and sample deviation of units per stated season."""
+    return group_stats(sales, ["Season"])
+
+
 def _season_means(sales: DataFrame, key: str | None) -> DataFrame:
     keys = ([key] if key else []) + ["Season"]
     rows = sales.filter(F.col("Season").isNotNull())
@@ -575,18 +586,17 @@ def monthly_growth(sales: DataFrame, k: int = 5, min_months: int = 4) -> DataFra
 # --------------------------------------------------------------------------- distributions
 
 
-def stock_histogram(sales: DataFrame, bins: int = 20) -> DataFrame:
-    """Equal-width histogram of available stock; the maximum falls in the last bin."""
-    v = F.col("available_stock")
-    rng = sales.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of ``column`` over its range; the maximum falls in the last bin; all bins present."""
+    v = F.col(column)
+    rng = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     if rng is None or rng["lo"] is None:
-        return sales.sparkSession.createDataFrame([], "bin int, lower_edge double, upper_edge double, row_count bigint")
+        return df.sparkSession.createDataFrame([], "bin int, lower_edge double, upper_edge double, row_count bigint")
     lo, hi = F.lit(float(rng["lo"])), F.lit(float(rng["hi"]))
     width = (hi - lo) / F.lit(float(bins))
     b = F.when(width == 0, F.lit(0)).otherwise(F.least(F.floor((v - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = sales.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
-    spark = sales.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    counts = df.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
+    all_bins = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = F.broadcast(all_bins).join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -596,27 +606,37 @@ def stock_histogram(sales: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def sales_box_stats(sales: DataFrame) -> DataFrame:
-    """Quartiles, 1.5 x IQR whiskers and outlier counts of units per stated season.
+def stock_histogram(sales: DataFrame, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of available stock."""
+    return histogram(sales, "available_stock", bins)
+
+
+def box_stats(df: DataFrame, key: str, value: str = UNITS) -> DataFrame:
+    """Quartiles, 1.5 x IQR whiskers and outlier counts of ``value`` per non-null ``key``.
 
     The whiskers are the extreme values inside the fences, so a value is an
     outlier exactly when it lies outside the fences: one pass finds both.
     """
-    rows = sales.filter(F.col("Season").isNotNull() & F.col(UNITS).isNotNull())
-    q = exact_quantiles(rows, UNITS, [0.25, 0.5, 0.75], ["Season"], ["q1", "median", "q3"])
+    rows = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+    q = exact_quantiles(rows, value, [0.25, 0.5, 0.75], [key], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select("Season", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    u = F.col(UNITS)
-    wh = rows.select("Season", UNITS).join(fences, "Season").groupBy("Season").agg(
+    fences = q.select(key, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    u = F.col(value)
+    wh = rows.select(key, value).join(fences, key).groupBy(key).agg(
         F.min(F.when(u >= F.col("_lo"), u)).alias("lower_whisker"),
         F.max(F.when(u <= F.col("_hi"), u)).alias("upper_whisker"),
         F.count_if((u < F.col("_lo")) | (u > F.col("_hi"))).alias("outlier_count"),
     )
-    return q.join(wh, "Season").select(
-        "Season", F.col("n").alias("row_count"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"
+    return q.join(wh, key).select(
+        key, F.col("n").alias("row_count"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"
     )
 
 
+def sales_box_stats(sales: DataFrame) -> DataFrame:
+    """Box-plot figures of units sold by stated season."""
+    return box_stats(sales, "Season")
+
+
 def approx_drug_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of units per drug from a mergeable sketch: rank error at most n / accuracy."""
     rows = sales.filter(F.col("Drug_ID").isNotNull() & F.col(UNITS).isNotNull())

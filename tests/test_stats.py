@@ -72,3 +72,21 @@ def test_approximate_quantiles_keep_their_rank_bounds(spark, data_root):
             lo, hi = edges[i], edges[i + 1]
             inside = units[(units.Price_Per_Unit <= hi) & ((units.Price_Per_Unit > lo) | (i == 0))]
             assert r["row_count"] == inside.units_sold.notna().sum()
+
+
+def test_group_stats_with_two_keys_match_pandas(spark, data_root):
+    from rxdemand.operators import drivers as A
+    from rxdemand.plans.common import sales
+    from tests.conftest import scale_dirs
+
+    df = sales(spark, scale_dirs(data_root)[-1])
+    got = {(r["Province"], r["Season"]): r for r in A.group_stats(df, ["Province", "Season"]).collect()}
+    pdf = df.select("Province", "Season", "units_sold").toPandas().dropna(subset=["Province", "Season"])
+    for (p, s), g in pdf.groupby(["Province", "Season"]):
+        r = got[(p, s)]
+        v = g.units_sold.dropna()
+        assert r["row_count"] == len(v)
+        if len(v):
+            assert np.isclose(r["mean_units"], v.mean()) and np.isclose(r["median_units"], v.median())
+    hist = A.histogram(df, "Price_Per_Unit", 7).collect()
+    assert len(hist) == 7 and sum(r["row_count"] for r in hist) == df.filter("Price_Per_Unit is not null").count()
