@@ -182,14 +182,24 @@ def grade(r2: float) -> str:
     return "EXCELLENT" if r2 > 0.8 else "GOOD" if r2 > 0.6 else "MODERATE" if r2 > 0.4 else "POOR"
 
 
-def cross_validate(table: DataFrame, name: str, k: int = 5, parallelism: int = 2) -> list[float]:
+CONCURRENT_FIT_ROWS = 10_000_000
+
+
+def cross_validate(table: DataFrame, name: str, k: int = 5, parallelism: int | None = None) -> list[float]:
     """R2 on each of ``k`` contiguous folds, training on the others.
 
     Up to ``parallelism`` folds are fitted at the same time (as MLlib's
-    ``CrossValidator`` does), so small fits keep the cluster busy.
+    ``CrossValidator`` does).  By default all folds run together for tables
+    of up to ten million rows, where a single fit leaves most cores idle, and
+    one at a time beyond that, since every concurrent fit caches its own
+    training data.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    if parallelism is None:
+        rows = statistic(table, F.count(F.lit(1))) or 0
+        parallelism = k if rows <= CONCURRENT_FIT_ROWS else 1
+
     def score(f: int) -> float:
         train, test = table.filter(F.col("fold") != f), table.filter(F.col("fold") == f)
         model = model_pipeline(name).fit(train)
