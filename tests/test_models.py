@@ -130,3 +130,10 @@ def test_permutation_importance_ranks_the_planted_features(spark):
     model = Pipeline(stages=[va, LinearRegression(labelCol="units_sold")]).fit(df)
     res = {r["feature"]: r["importance"] for r in M.permutation_importance(model, df, ["x1", "x2", "noise"], rows_per_bucket=300)}
     assert res["x1"] > res["x2"] > 0.5 and abs(res["noise"]) < 0.01
+
+
+def test_seeded_forest_is_reproducible(spark, data_root):
+    root = scale_dirs(data_root)[0]
+    first = [tuple(r) for r in jobs.forest_importance(spark, root).collect()]
+    second = [tuple(r) for r in jobs.forest_importance(spark, root).collect()]
+    assert first == second
