@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxdemand.llm import classifier, line_dedup, packing, quality_rules, token_files
-from rxdemand.llm.texts import ids_crc32
+from rxdemand.llm import bpe, classifier, line_dedup, near_duplicates, packing, quality_rules, token_counts, token_files, top_k, warc
+from rxdemand.llm.texts import ids_crc32, keep
 from rxdemand.session import run_dir
 
 
@@ -53,3 +53,43 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in packed sequences of 1,024 tokens."""
     pieces = packing.token_pieces(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives and describe each record as read back."""
+    folder = run_dir(spark, "archives")
+    index = warc.write_archives(_table(spark, root, "pages"), folder, date="2025-01-01T00:00:00Z")
+    number = lambda name: F.col(name).cast("long").alias(name)
+    return warc.read_records(index, folder).select(
+        number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to")
+    )
+
+
+def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Word-level BPE ids of every document and the text they decode to, as counts and digests."""
+    vocabulary = _tokenizer("word_bpe_49k.json")
+    encoded = _table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    vectors = keep(spark, top_k.quantise(_table(spark, root, "embeddings")), "quantised-vectors")
+    return top_k.top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary."""
+    return _table(spark, root, "documents").select(
+        "doc_id", token_counts.token_count(F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("n_tokens")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of copies and near copies that every document belongs to, named by its smallest doc_id."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))

@@ -26,6 +26,16 @@ _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = "^\\s|\\s$|[\\s\\x0b\\x1c-\\x1f\\x85\\p{Z}]{2}"
 
 
+def spread(rows: list[bytes], codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts given as word codes, from the ids of every distinct word; and where each text's begin and end."""
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
+    ids, first = np.frombuffer(b"".join(rows), "<u4"), np.cumsum(sizes) - sizes
+    lengths = sizes[codes]
+    ends = np.cumsum(lengths)
+    places = np.repeat(first[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())
+    return ids[places], np.concatenate(([0], ends))[starts]
+
+
 class TextEncoder:
     """Encodes texts as ``encode(text, add_special_tokens=False)`` of the tokenizers library does."""
 
@@ -121,12 +131,7 @@ class TextEncoder:
         heads = split.flatten().take(pa.array(starts[:-1] - starts[0])).dictionary_encode()
         codes[starts[:-1] - starts[0]] = np.asarray(heads.indices) + len(distinct)
         rows = self._word_ids(distinct) + self._plain(heads.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-        ids, first = np.frombuffer(b"".join(rows), "<u4"), np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        places = np.repeat(first[codes] - (ends - lengths), lengths) + np.arange(lengths.sum())
-        return ids[places], np.concatenate(([0], ends))[starts - starts[0]]
+        return spread(rows, codes, starts - starts[0])
 
 
 @lru_cache(maxsize=2)
