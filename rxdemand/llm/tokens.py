@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
 
-WORDS_KEPT = 1_500_000
-BLOCK_BYTES = 16_000_000
+WORDS_KEPT = 700_000
+BLOCK_BYTES = 8_000_000
 CHUNK = 4_000
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACES = "^\\s|\\s$|[\\s\\x0b\\x1c-\\x1f\\x85\\p{Z}]{2}"
