@@ -238,3 +238,16 @@ def decode(ids: Column, tokenizer: str) -> Column:
         return word_bpe(tokenizer).decode(lists)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """A struct of each text's ``ids`` and the text ``decoded`` from them, in one pass."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        model = word_bpe(tokenizer)
+        ids, ends = model.encode(texts)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+        return pa.StructArray.from_arrays([lists, model.decode(lists)], ["ids", "decoded"])
+
+    return both(text)
