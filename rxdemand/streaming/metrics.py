@@ -1,41 +1,48 @@
 """Running accuracy metrics over a stream of prediction-log entries.
 
-The per-model sums behind the error metrics are a streaming aggregation:
-Spark keeps them as state in the checkpoint and merges each micro-batch
-into them, so the log is never re-read.  Entries logged twice are identical
-(logging time included) and are dropped within a watermark on ``logged_at``.
-The complete result is written after every batch, replacing the previous one.
+Each batch leaves one partial result per model: counts, sums and the centred
+square sum of its new entries.  The metrics so far are the merged partial
+results, so the log is never read again and a replayed batch replaces its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rxdemand.operators import metrics as ME
 from rxdemand.sources.tables import PREDICTION_LOG_SCHEMA
-from rxdemand.streaming.requests import event_time
+from rxdemand.streaming.requests import arrivals, first_deliveries
 
-RELOG_WINDOW = "1 day"
+
+def merged_metrics(partial: DataFrame) -> DataFrame:
+    """Regression metrics per model from the partial results of all batches."""
+    overall = F.sum(F.col("n") * F.col("_mean")).over(Window.partitionBy("model_name")) / F.sum("n").over(
+        Window.partitionBy("model_name")
+    )
+    total = partial.withColumn("_shift", F.col("_mean") - overall).groupBy("model_name").agg(
+        F.sum("n").alias("n"),
+        (F.sum("_sse") / F.sum("n")).alias("_mse"),
+        (F.sum(F.col("_mae") * F.col("n")) / F.sum("n")).alias("_mae"),
+        F.sum("_sse").alias("_sse"),
+        (F.sum(F.col("n") * (F.col("_var") + F.col("_shift") * F.col("_shift"))) / F.sum("n")).alias("_var"),
+        F.sum("_sape").alias("_sape"),
+    )
+    return ME.finish_metrics(total, ["model_name"])
 
 
 def prediction_metrics_stream(spark: SparkSession, source: str, out: str, run_to_end: bool = True):
-    """Maintain regression metrics per model at ``out``/metrics as log files arrive."""
-    log = (
-        spark.readStream.schema(PREDICTION_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        .withColumn("_logged", event_time("logged_at"))
-        .withWatermark("_logged", RELOG_WINDOW)
-        .dropDuplicatesWithinWatermark(["log_id"])
-    )
-    state = ME.scored_pairs(log).groupBy("model_name").agg(*ME.error_aggregates())
-    metrics = ME.finish_metrics(state, ["model_name"])
+    """Keep partial results per model at ``out``/partial as log files arrive, in any order; returns the metrics so far."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/metrics")
+        fresh = ME.scored_pairs(first_deliveries(batch, batch_id, out, "log_id", "logged_at"))
+        partial = fresh.groupBy("model_name").agg(*ME.error_aggregates(), F.avg("actual").alias("_mean"))
+        partial.write.mode("overwrite").parquet(f"{out}/partial/batch={batch_id}")
 
-    writer = metrics.writeStream.outputMode("complete").foreachBatch(write).option(
+    writer = arrivals(spark, source, PREDICTION_LOG_SCHEMA).writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/checkpoint"
     )
     if not run_to_end:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(f"{out}/metrics")
+    return merged_metrics(spark.read.parquet(f"{out}/partial"))

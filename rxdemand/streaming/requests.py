@@ -1,13 +1,11 @@
 """Streaming request jobs: score point requests and forecast range requests as they arrive.
 
-Requests land as files; each job reads them with a file stream source in
-arrival order, keeps its progress and de-duplication state in a checkpoint
-folder, and appends results.  A redelivered request is identical to its
-first delivery, arrival time included, so de-duplication by request id
-within an event-time watermark on ``received_at`` drops it while keeping the
-state bounded.  Restarting from the checkpoint resumes after the last
-committed batch; per-batch outputs are written idempotently (a replayed
-batch overwrites its own folder), so a restart never loses or repeats rows.
+Requests land as files, which may come late and in any order.  A redelivered
+request equals its first delivery in every column, arrival time included, so
+each batch drops repeats within itself and requests that an earlier batch has
+noted under the same arrival day; no request is dropped for being late.
+Results are written per batch, and a replayed batch overwrites its own output,
+so a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -21,28 +19,22 @@ from rxdemand.operators import ranges as RG
 from rxdemand.operators import requests as RQ
 from rxdemand.sources.tables import DEMAND_REQUESTS_SCHEMA, RANGE_REQUESTS_SCHEMA
 
-REDELIVERY_WINDOW = "7 days"
-
 
 def arrivals(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of request rows from the files matching the glob ``source``, oldest first, without redeliveries."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
-    return (
-        stream.withColumn("_arrived", event_time("received_at"))
-        .withWatermark("_arrived", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_arrived")
-    )
+    """A stream of the rows in the files that match the glob ``source``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def event_time(c: str):
-    """A zone-less timestamp as an event time (watermarks need a zone-aware timestamp; read as UTC)."""
-    return F.col(c).cast("timestamp")
+def first_deliveries(batch: DataFrame, batch_id: int, out: str, key: str, arrived: str) -> DataFrame:
+    """The rows of a batch whose key neither it nor an earlier batch has had under the same arrival day.
+
+    Keys are noted by batch and day under ``out``/seen, so only the days of
+    this batch are looked up.
+    """
+    rows = batch.dropDuplicates([key]).withColumn("day", F.to_date(arrived))
+    rows.select(key, "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/seen/batch={batch_id}")
+    seen = batch.sparkSession.read.schema(f"{key} bigint, batch bigint, day date").parquet(f"{out}/seen")
+    return rows.join(seen.where(F.col("batch") < batch_id), [key, "day"], "left_anti").drop("day")
 
 
 def score_request_stream(spark: SparkSession, source: str, out: str, as_of: dt.date, run_to_end: bool = True):
@@ -52,22 +44,22 @@ def score_request_stream(spark: SparkSession, source: str, out: str, as_of: dt.d
     (a scheduled incremental run); otherwise it keeps running and the
     streaming query is returned.
     """
-    scored = RQ.score_points(RQ.normalize(arrivals(spark, source, DEMAND_REQUESTS_SCHEMA), as_of))
-    writer = (
-        scored.writeStream.format("parquet")
-        .option("path", f"{out}/results")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .outputMode("append")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, batch_id, out, "request_id", "received_at")
+        RQ.score_points(RQ.normalize(fresh, as_of)).write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
+
+    writer = arrivals(spark, source, DEMAND_REQUESTS_SCHEMA).writeStream.foreachBatch(write).option(
+        "checkpointLocation", f"{out}/checkpoint"
     )
     if not run_to_end:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(f"{out}/results")
+    return read_batches(spark, f"{out}/results")
 
 
 def _write_range_batch(out: str, as_of: dt.date):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_deliveries(batch, batch_id, out, "request_id", "received_at").persist()
         err = RG.strict_errors(batch, as_of)
         checked = batch.withColumn("_error", err)
         valid = checked.filter(F.col("_error").isNull()).drop("_error")

@@ -13,8 +13,9 @@ from tests.conftest import scale_dirs
 
 
 def _deliver(spark, root, name, order_col, landing, parts=4):
-    """Split a stored table by arrival time into delivery files named like ``<name>-<n>.parquet``."""
-    df = table(spark, root, name).withColumn("_q", F.ntile(parts).over(Window.orderBy(order_col)))
+    """Split a stored table into delivery files named like ``<name>-<n>.parquet``, each with rows of all times."""
+    df = table(spark, root, name).withColumn("_row", F.row_number().over(Window.orderBy(order_col)))
+    df = df.withColumn("_q", F.pmod(F.xxhash64("_row"), F.lit(parts)) + 1).drop("_row")
     chunks = []
     for i in range(1, parts + 1):
         path = os.path.join(landing, f"{name}-{i:04d}.parquet")
