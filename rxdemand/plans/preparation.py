@@ -46,7 +46,7 @@ def sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_schema_audit(spark: SparkSession, root: str) -> DataFrame:
     """Missing required columns and out-of-domain stated seasons."""
-    return C.audit_schema(sales(spark, root))
+    return C.audit_schema(read_sales(spark, table_path(root, "pharmacy_sales")))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:

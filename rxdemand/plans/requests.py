@@ -145,11 +145,11 @@ def market_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_opportunities(spark: SparkSession, root: str) -> DataFrame:
-    return MK.market_opportunities(table(spark, root, "market_requests"))
+    return MK.market_opportunities(table(spark, root, "market_requests"), table(spark, root, "pharmacy_sales"))
 
 
 def category_demand_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return MK.category_demand_patterns(table(spark, root, "market_requests"))
+    return MK.category_demand_patterns(table(spark, root, "market_requests"), table(spark, root, "pharmacy_sales"))
 
 
 # --------------------------------------------------------------------------- batch uploads

@@ -145,7 +145,8 @@ def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
     """
     schema = schema or SALES_SCHEMA
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        present = set(spark.read.parquet(path).columns)
+        return spark.read.schema(T.StructType([f for f in schema.fields if f.name in present])).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported sales format: {fmt}")
     from pyspark.sql import functions as F

@@ -1,10 +1,15 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from rxdemand.session import local_session
 
 
+# Python workers import the package from here, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="rxdemand-tests")

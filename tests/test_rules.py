@@ -25,28 +25,31 @@ def _ranges(spark, rows):
     return spark.createDataFrame(data, RANGE_REQUESTS_SCHEMA)
 
 
-FULL_A = dict(Pharmacy_Name="CityMeds 795", Province="Kigali", Drug_ID="DICLOFENAC", ATC_Code="M01AB",
-              Date="2024-01-01", available_stock="470", expiration_date="2024-02-28",
-              stock_entry_timestamp="2023-12-06", Price_Per_Unit="33.04", Promotion="1", Season="Urugaryi",
-              Disease_Outbreak="1", Supply_Chain_Delay="Medium", Effectiveness_Rating="5", Competitor_Count="4",
-              Time_On_Market="47", Population_Density="high", Income_Level="higher", Holiday_Week="1")
-FULL_B = dict(Pharmacy_Name="HealthPlus 123", Province="Western", Drug_ID="PARACETAMOL", ATC_Code="N02BE",
-              Date="2024-01-02", available_stock="250", expiration_date="2024-03-15",
-              stock_entry_timestamp="2023-11-20", Price_Per_Unit="15.50", Promotion="0", Season="Urugaryi",
-              Disease_Outbreak="0", Supply_Chain_Delay="Low", Effectiveness_Rating="8", Competitor_Count="6",
-              Time_On_Market="30", Population_Density="medium", Income_Level="middle", Holiday_Week="0")
+# Made-up requests.  Demand starts at 100.
+EASTERN = dict(Pharmacy_Name="Test Outlet One", Province="Eastern", Drug_ID="TESTOL", ATC_Code="M01AB", Date="2024-05-06",
+               available_stock="80", expiration_date="2025-01-31", stock_entry_timestamp="2024-04-01", Price_Per_Unit="12.5",
+               Promotion="0", Season="Itumba", Disease_Outbreak="1", Supply_Chain_Delay="High", Effectiveness_Rating="9",
+               Competitor_Count="2", Time_On_Market="11", Population_Density="low", Income_Level="low", Holiday_Week="0")
+KIGALI = {**EASTERN, "Pharmacy_Name": "Test Outlet Two", "Province": "Kigali", "available_stock": "310", "Price_Per_Unit": "55",
+          "Promotion": "1", "Disease_Outbreak": "0", "Effectiveness_Rating": "2", "Population_Density": "high", "Holiday_Week": "1"}
 SPARSE = [
-    dict(Pharmacy_Name="P1", Province="Kigali", Drug_ID="D1", Date="2024-01-01", available_stock="470", Price_Per_Unit="33.04"),
-    dict(Pharmacy_Name="P2", Province="Kigali", Drug_ID="D2", Date="2024-01-01", available_stock="250", Price_Per_Unit="15.50"),
-    dict(Pharmacy_Name="P3", Province="Northern", Drug_ID="D3", Date="2024-01-01", available_stock="180", Price_Per_Unit="25.75"),
+    dict(Pharmacy_Name="T3", Province="Southern", Drug_ID="A", Date="2024-05-06", available_stock="90", Price_Per_Unit="45"),
+    dict(Pharmacy_Name="T4", Province="Kigali", Drug_ID="B", Date="2024-05-06", available_stock="500", Price_Per_Unit="10"),
+    dict(Pharmacy_Name="T5", Province="Western", Drug_ID="C", Date="2024-05-06", available_stock="299", Price_Per_Unit="40"),
 ]
 
 
 def test_rule_based_scores(spark):
-    df = _points(spark, [FULL_A, FULL_B, *SPARSE, dict(Pharmacy_Name="  ", Drug_ID="X")])
+    df = _points(spark, [EASTERN, KIGALI, *SPARSE, dict(Pharmacy_Name="  ", Drug_ID="X")])
     got = {r["request_id"]: (r["status"], r["prediction"]) for r in RQ.score_points(RQ.normalize(df, AS_OF)).collect()}
-    assert got == {0: ("fallback", 260), 1: ("fallback", 170), 2: ("fallback", 120), 3: ("fallback", 160),
-                   4: ("fallback", 120), 5: ("rejected", None)}
+    assert got == {
+        0: ("fallback", 250),  # stock +50, price +20, outbreak +60, rating +30, density -10
+        1: ("fallback", 150),  # price -30, promotion +40, rating -20, holiday +25, Kigali +20, density +15
+        2: ("fallback", 120),  # stock +50, price -30
+        3: ("fallback", 140),  # price +20, Kigali +20
+        4: ("fallback", 120),  # stock +20
+        5: ("rejected", None),
+    }
 
 
 def test_normalization_defaults_and_clamps(spark):
@@ -59,26 +62,26 @@ def test_normalization_defaults_and_clamps(spark):
 
 
 def test_range_request_forecast_and_summary(spark):
-    c = dict(FULL_A)
+    c = dict(EASTERN)
     c.pop("Date")
-    c.update(start_date="2024-01-01", end_date="2024-01-30", Disease_Outbreak=None, Supply_Chain_Delay=None,
-             Competitor_Count=None, Time_On_Market=None, Holiday_Week=None, Income_Level="medium",
-             expiration_date="2024-12-31", stock_entry_timestamp="2023-12-01")
+    c.update(start_date="2024-01-02", end_date="2024-01-21", Disease_Outbreak=None, Supply_Chain_Delay=None,
+             Competitor_Count=None, Time_On_Market=None, Holiday_Week=None, available_stock="390", Price_Per_Unit="25",
+             Effectiveness_Rating="8", Population_Density="medium", Income_Level="medium", stock_entry_timestamp="2023-12-01")
     df = _ranges(spark, [c])
     valid = RG.valid_requests(df, AS_OF)
     daily = RG.daily_forecast(valid)
     rows = daily.collect()
-    assert len(rows) == 30
+    assert len(rows) == 20
     assert {(r["season"], r["base_demand"], r["multiplier"], r["final_demand"]) for r in rows} == {
-        ("Urugaryi", 175, 1.0, 175)}
+        ("Urugaryi", 130, 1.0, 130)}
     assert all(abs(r["confidence"] - 0.8) < 1e-12 for r in rows)
     s = RG.summarize(daily, valid).collect()[0]
-    assert (s["total_demand"], s["daily_mean"], s["days_of_cover"], s["band"]) == (5250, 175.0, 2.7, "URGENT")
+    assert (s["total_demand"], s["daily_mean"], s["days_of_cover"], s["band"]) == (2600, 130.0, 3.0, "URGENT")
     ins = RG.seasonal_insights(valid).collect()[0]
     assert (ins["peak_season"], ins["peak_multiplier"], ins["low_season"], ins["low_multiplier"], ins["spread_pct"]) == (
         "Umuhindo", 1.2, "Icyi", 0.9, 33)
     p = RG.pricing_analysis(valid).collect()[0]
-    assert (p["value_score"], p["price_position"], p["affordability"], p["price_advice"]) == (1.51, "Medium", "Moderate", "keep")
+    assert (p["value_score"], p["price_position"], p["affordability"], p["price_advice"]) == (3.2, "Medium", "Moderate", "keep")
     m = RG.market_positioning(valid).collect()[0]
     assert m["market_position"] == "Medium"
 
