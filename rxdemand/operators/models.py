@@ -4,8 +4,8 @@ Features are computed once into a table; models are MLlib pipelines, so
 encoders travel inside the fitted model and scoring is a batch
 ``transform``.  Only coefficients, trees and metrics reach the driver.
 Nothing a row's features are built from includes its own units sold: the
-history features look at earlier rows only and the province-drug mean is
-fitted on training rows.
+history features look at earlier rows only, and mean units of a province's
+drug or a pharmacy come from training rows without the row itself.
 """
 
 from __future__ import annotations
@@ -16,25 +16,27 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.operators.kernel import RandomFourierFeatures
-from rxdemand.operators.stats import exact_quantiles, literal, ordered_positions, shared_dir, statistic
+from rxdemand.operators.stats import exact_quantiles, literal, ordered_positions, shared_dir
 
 LABEL = "units_sold"
 CORE = ["Season_Numeric", "Price_Per_Unit", "available_stock", "Effectiveness_Rating", "Promotion",
         "Population_Density_Numeric", "Income_Level_Numeric"]
 DERIVED = ["Seasonal_Multiplier", "Days_Until_Expiry", "Days_Since_Stock_Entry", "Price_Effectiveness_Ratio",
            "Promo_Demo_Impact"]
-HISTORY = ["Prev_Day_Sales", "Prev_Week_Sales", "Rolling_7day_Mean", "Province_Drug_Avg"]
-CATEGORICAL = ["Drug_Category", "Pharmacy_Name", "Province"]
+# Mean training units per group.  A pharmacy enters by its mean, so there may be any number of them.
+TARGET_MEANS = {"Province_Drug_Avg": ["Province", "Drug_ID"], "Pharmacy_Avg": ["Pharmacy_Name"]}
+HISTORY = ["Prev_Day_Sales", "Prev_Week_Sales", "Rolling_7day_Mean", *TARGET_MEANS]
+CATEGORICAL = ["Drug_Category", "Province"]
 NUMERIC = CORE + DERIVED + HISTORY
 
 MODEL_ORDER = ["linear_regression", "random_forest", "kernel_regression"]
@@ -106,6 +108,25 @@ def contiguous_folds(df: DataFrame, k: int = 5, key: str = "sale_id") -> Column:
     return fold
 
 
+def with_target_means(table: DataFrame, training: Column) -> DataFrame:
+    """Set each group-mean feature from the rows where ``training`` holds, leaving out the row's own units.
+
+    Groups without other training rows take the mean of all of them, again
+    without the row itself.
+    """
+    own = F.when(training, F.col(LABEL))
+    known = own.isNotNull().cast("int")
+    rows = table.filter(training)
+    total = rows.agg(F.sum(LABEL).alias("s"), F.count(LABEL).alias("n")).first()
+    mean = lambda s, n: F.try_divide(s - F.coalesce(own, F.lit(0.0)), n - known)
+    overall = F.coalesce(mean(F.lit(total["s"] or 0.0), F.lit(total["n"])), F.lit(0.0))
+    for name, keys in TARGET_MEANS.items():
+        sums = rows.groupBy(*keys).agg(F.sum(LABEL).alias("_s"), F.count(LABEL).alias("_n"))
+        joined = table.drop(name).join(sums, keys, "left")
+        table = joined.withColumn(name, F.coalesce(mean(F.col("_s"), F.col("_n")), overall)).drop("_s", "_n")
+    return table
+
+
 def focused_features(clean: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """The focused feature table of the clean sales rows, with ``split`` and ``fold`` columns."""
     labelled = C.split_label(clean, test_fraction, seed)
@@ -118,14 +139,7 @@ def focused_features(clean: DataFrame, test_fraction: float = 0.2, seed: int = 4
         *[F.col(c).cast("double").alias(c) for c in ["Price_Per_Unit", "available_stock", "Effectiveness_Rating", "Promotion"]],
     )
     hist = SE.history_features(clean, leak_free=True).drop("Province_Drug_Avg")
-    train = base.filter(F.col("split") == "train")
-    pd_mean = train.groupBy("Province", "Drug_ID").agg(F.avg(LABEL).alias("Province_Drug_Avg"))
-    overall = literal(statistic(train, F.avg(LABEL))).cast("double")
-    out = (
-        base.join(hist, "sale_id", "left")
-        .join(pd_mean, ["Province", "Drug_ID"], "left")
-        .withColumn("Province_Drug_Avg", F.coalesce(F.col("Province_Drug_Avg"), overall, F.lit(0.0)))
-    )
+    out = with_target_means(base, F.col("split") == "train").join(hist, "sale_id", "left")
     for c in ["Prev_Day_Sales", "Prev_Week_Sales", "Rolling_7day_Mean"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
     for c in NUMERIC:
@@ -137,8 +151,11 @@ def focused_features(clean: DataFrame, test_fraction: float = 0.2, seed: int = 4
 
 
 def _encoders(categorical: Sequence[str]) -> list:
-    return [StringIndexer(inputCols=list(categorical), outputCols=[f"{c}_code" for c in categorical],
-                          stringOrderType="alphabetAsc", handleInvalid="keep")]
+    """Integer codes as plain numbers: a forest would otherwise limit how many values a column may have."""
+    codes = ", ".join(f"{c}_idx + 0.0 AS {c}_code" for c in categorical)
+    return [StringIndexer(inputCols=list(categorical), outputCols=[f"{c}_idx" for c in categorical],
+                          stringOrderType="alphabetAsc", handleInvalid="keep"),
+            SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__")]
 
 
 def model_pipeline(name: str, numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = CATEGORICAL,
@@ -182,26 +199,20 @@ def grade(r2: float) -> str:
     return "EXCELLENT" if r2 > 0.8 else "GOOD" if r2 > 0.6 else "MODERATE" if r2 > 0.4 else "POOR"
 
 
-CONCURRENT_FIT_ROWS = 10_000_000
+FITS_AT_ONCE = 5
 
 
-def cross_validate(table: DataFrame, name: str, k: int = 5, parallelism: int | None = None) -> list[float]:
-    """R2 on each of ``k`` contiguous folds, training on the others.
+def cross_validate(table: DataFrame, name: str, k: int = 5, parallelism: int = FITS_AT_ONCE) -> list[float]:
+    """R2 on each of ``k`` contiguous folds, training on the others; each fold's group means come from its training rows.
 
-    Up to ``parallelism`` folds are fitted at the same time (as MLlib's
-    ``CrossValidator`` does).  By default all folds run together for tables
-    of up to ten million rows, where a single fit leaves most cores idle, and
-    one at a time beyond that, since every concurrent fit caches its own
-    training data.
+    ``parallelism`` folds are fitted at the same time, each with its own cached
+    training data; lower it where executor storage is short.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    if parallelism is None:
-        rows = statistic(table, F.count(F.lit(1))) or 0
-        parallelism = k if rows <= CONCURRENT_FIT_ROWS else 1
-
     def score(f: int) -> float:
-        train, test = table.filter(F.col("fold") != f), table.filter(F.col("fold") == f)
+        own = with_target_means(table, F.col("fold") != f)
+        train, test = own.filter(F.col("fold") != f), own.filter(F.col("fold") == f)
         model = model_pipeline(name).fit(train)
         return fit_metrics(model.transform(test))["r2"]
 
@@ -291,26 +302,16 @@ def forest_importance(model: PipelineModel, k: int = 15) -> list[tuple[str, floa
 
 
 def permutation_importance(model: PipelineModel, test: DataFrame, features: Sequence[str] = NUMERIC,
-                           rows_per_bucket: int = 1_000_000, seed: int = 42) -> list[dict]:
+                           seed: int = 42) -> list[dict]:
     """R2 lost when each feature's values are permuted among the test rows.
 
-    Rows are spread over hash buckets of about ``rows_per_bucket`` rows and,
-    within a bucket, each row takes the feature value of the next row in a
-    seeded random order (a cyclic shift), so every permutation is computed by
-    window partitions of bounded size however large the test set.
+    Each row takes the values of the next row in a seeded random order of the
+    whole test set; the last takes those of the first.
     """
     shared_dir(test.sparkSession)
-    n = statistic(test, F.count(F.lit(1))) or 0
-    buckets = max(1, -(-n // rows_per_bucket))
-    keyed = test.withColumn("_b", F.pmod(F.xxhash64("sale_id", F.lit(seed)), F.lit(buckets))).withColumn(
-        "_r", F.xxhash64("sale_id", F.lit(seed + 1))
-    )
-    w = Window.partitionBy("_b").orderBy("_r", "sale_id")
-    shifted = keyed
-    for c in features:
-        nxt = F.lead(F.col(c), 1).over(w)
-        first = F.first(F.col(c)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        shifted = shifted.withColumn(f"_perm_{c}", F.coalesce(nxt, first))
+    placed = ordered_positions(test.withColumn("_r", F.xxhash64("sale_id", F.lit(seed))), [], ["_r", "sale_id"])
+    given = placed.select(F.pmod(F.col("_pos") - 1, F.col("_n")).alias("_pos"), *[F.col(c).alias(f"_perm_{c}") for c in features])
+    shifted = placed.join(given, "_pos")
     shifted = shifted.checkpoint(eager=True)
     base = fit_metrics(model.transform(shifted))["r2"]
     out = []

@@ -1,5 +1,7 @@
 """Model properties on planted signals; every table here is made up for the test."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -104,7 +106,7 @@ def test_focused_features_ignore_own_target(spark, data_root):
     df = C.clean_training_rows(sales(spark, scale_dirs(data_root)[0]))
     target = df.orderBy("sale_id").first()["sale_id"]
     bumped = df.withColumn("units_sold", F.when(F.col("sale_id") == target, F.col("units_sold") + 1000).otherwise(F.col("units_sold")))
-    cols = [c for c in M.NUMERIC if c != "Province_Drug_Avg"]
+    cols = M.NUMERIC
     a = M.focused_features(df).filter(F.col("sale_id") == target).select(*cols).first()
     b = M.focused_features(bumped).filter(F.col("sale_id") == target).select(*cols).first()
     assert a == b
@@ -128,7 +130,7 @@ def test_permutation_importance_ranks_the_planted_features(spark):
     df, _ = _planted(spark, n=1000)
     va = VectorAssembler(inputCols=["x1", "x2", "noise"], outputCol="features")
     model = Pipeline(stages=[va, LinearRegression(labelCol="units_sold")]).fit(df)
-    res = {r["feature"]: r["importance"] for r in M.permutation_importance(model, df, ["x1", "x2", "noise"], rows_per_bucket=300)}
+    res = {r["feature"]: r["importance"] for r in M.permutation_importance(model, df, ["x1", "x2", "noise"])}
     assert res["x1"] > res["x2"] > 0.5 and abs(res["noise"]) < 0.01
 
 
@@ -137,3 +139,35 @@ def test_seeded_forest_is_reproducible(spark, data_root):
     first = [tuple(r) for r in jobs.forest_importance(spark, root).collect()]
     second = [tuple(r) for r in jobs.forest_importance(spark, root).collect()]
     assert first == second
+
+
+def test_forest_takes_any_number_of_pharmacies(spark):
+    rows = [(i, f"pharmacy {i % 200}", "Kigali" if i % 3 else None, "Other", "D", float(i % 200)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "sale_id long, Pharmacy_Name string, Province string, Drug_Category string, Drug_ID string, units_sold double")
+    table = M.with_target_means(table, F.col("sale_id") < 1600)
+    pipeline = M.model_pipeline("random_forest", numeric=list(M.TARGET_MEANS), categorical=["Pharmacy_Name", "Province"])
+    pipeline.getStages()[-1].setNumTrees(3)
+    scored = pipeline.fit(table.filter("sale_id < 1600")).transform(table.filter("sale_id >= 1600"))
+    assert M.fit_metrics(scored)["r2"] > 0.5
+
+
+def test_target_means_leave_out_the_row(spark):
+    rows = [(1, "K", "D", "A", 4.0), (2, "K", "D", "A", 8.0), (3, "K", "D", "B", 90.0), (4, None, "D", "C", 6.0)]
+    table = spark.createDataFrame(rows, "sale_id long, Province string, Drug_ID string, Pharmacy_Name string, units_sold double")
+    got = {r["sale_id"]: (r["Province_Drug_Avg"], r["Pharmacy_Avg"]) for r in M.with_target_means(table, F.col("sale_id") != 3).collect()}
+    # Row 3 is held out; row 4 has no group of its own and takes the mean of rows 1 and 2.
+    assert got == {1: (8.0, 8.0), 2: (4.0, 4.0), 3: (6.0, 6.0), 4: (6.0, 6.0)}
+
+
+def test_restock_keeps_series_without_province(spark):
+    series = "Drug_ID string, Pharmacy_Name string, Province string"
+    daily = spark.createDataFrame([("D", "P", None, 20), ("D", "P", None, 40), ("D", "P", "K", 30)], series + ", predicted_units long")
+    day = dt.date
+    sales = spark.createDataFrame(
+        [(1, "D", "P", None, day(2024, 1, 1), 12.0, 1.0), (2, "D", "P", None, day(2024, 1, 2), 99.0, None), (3, "D", "P", "K", day(2024, 1, 1), 50.0, 1.0)],
+        "sale_id long, " + series + ", Date date, available_stock double, units_sold double")
+    plan = FC.restock_from_forecast(daily, FC.current_stock(FC.usable_rows(sales)))
+    got = {r["Province"]: (r["forecast_30_day"], r["current_stock"], r["restock_needed"], r["days_of_supply"], r["priority"]) for r in plan.collect()}
+    assert got == {None: (60, 12.0, 48, 6.0, "URGENT"), "K": (30, 50.0, 0, 50.0, "LOW")}
+    ranked = spark.createDataFrame([(p,) for p in ("LOW", "HIGH", "URGENT", "MEDIUM")], "p string").orderBy(FC.urgency(F.col("p")))
+    assert [r["p"] for r in ranked.collect()] == FC.PRIORITIES
