@@ -34,9 +34,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run or a test) is a private scratch folder made, once per
-    application, and registered as the checkpoint folder.
+    On a cluster this is ``spark.checkpoint.dir``, which must be set.  A local
+    session without it gets a private scratch folder, once per application,
+    registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     app_id = sc.applicationId
     if app_id not in _LOCAL_SHARED:
         _LOCAL_SHARED[app_id] = tempfile.mkdtemp(prefix="rxdemand-")
