@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -19,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import list_values
+from rxdemand.llm.texts import list_values, small_batches
 from rxdemand.llm.tokens import BLOCK_BYTES, WORDS_KEPT, spread
 
 NEVER = np.iinfo(np.int64).max
@@ -240,14 +241,16 @@ def decode(ids: Column, tokenizer: str) -> Column:
     return decoded(ids)
 
 
-def round_trip(text: Column, tokenizer: str) -> Column:
-    """A struct of each text's ``ids`` and the text ``decoded`` from them, in one pass."""
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(key, ids, decoded): each whole text's token ids and the text they decode to, in one pass and small batches."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = word_bpe(tokenizer)
-        ids, ends = model.encode(texts)
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-        return pa.StructArray.from_arrays([lists, model.decode(lists)], ["ids", "decoded"])
+        for batch in small_batches(batches):
+            ids, ends = model.encode(batch["text"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["key"], lists, model.decode(lists)], ["key", "ids", "decoded"])
 
-    return both(text)
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(both, f"key {kind}, ids array<int>, decoded string").withColumnRenamed("key", key)

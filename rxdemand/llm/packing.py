@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxdemand.llm.texts import keep, replace_columns
+from rxdemand.llm.texts import keep, replace_columns, small_batches
 from rxdemand.llm.tokens import text_encoder
 
 
@@ -100,7 +100,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = encoder.encode(batch["text"])
             ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             sizes = np.diff(ends)

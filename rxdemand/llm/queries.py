@@ -67,9 +67,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
     """Word-level BPE ids of every document and the text they decode to, as counts and digests."""
-    trip = bpe.round_trip(F.col("text"), _tokenizer("word_bpe_49k.json"))
-    encoded = _table(spark, root, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
-    return encoded.select(
+    return bpe.round_trip(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,15 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text, so that a task's memory doesn't follow its input's rows."""
+    for batch in batches:
+        rows = max(1, len(batch) * size // max(batch[column].nbytes, 1))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store an intermediate table in a new folder of the shared storage and read it back."""
     return stored(spark, df, run_dir(spark, name))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxdemand.llm.texts import small_batches
 from rxdemand.llm.tokens import text_encoder
 
 
@@ -41,7 +42,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = encoder.encode(batch["text"])
             if end_id is not None:
                 ids = np.insert(ids, ends[1:], end_id)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
 
-WORDS_KEPT = 700_000
+WORDS_KEPT = 300_000
 BLOCK_BYTES = 8_000_000
 CHUNK = 4_000
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
