@@ -11,7 +11,7 @@ from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import requests as RQ
 from rxdemand.operators import series as SE
-from tests.test_rules import FULL_A, SPARSE, _points
+from tests.test_rules import EASTERN, SPARSE, _points
 
 
 def test_cleaning_helpers(spark):
@@ -43,11 +43,11 @@ def test_interactions_and_group_means(spark):
 
 
 def test_model_scoring_falls_back_to_rules(spark):
-    df = _points(spark, [FULL_A, *SPARSE, dict(Pharmacy_Name="", Drug_ID="x")])
+    df = _points(spark, [EASTERN, *SPARSE, dict(Pharmacy_Name="", Drug_ID="x")])
     feats = RQ.request_features(df)
     train = feats.withColumn("units_sold", F.col("available_stock") * 0.1 + 3.0)
     va = VectorAssembler(inputCols=["available_stock", "Price_Per_Unit"], outputCol="features", handleInvalid="skip")
     model = Pipeline(stages=[va, LinearRegression(labelCol="units_sold")]).fit(train)
     got = {r["request_id"]: (r["status"], r["prediction"]) for r in RQ.score_with_model(df, model, dt.date(2024, 1, 1)).collect()}
-    assert got[0] == ("model", 50) and got[4] == ("rejected", None)
+    assert got[0] == ("model", 11) and got[4] == ("rejected", None)
     assert RQ.legacy_check(df).filter("valid").count() == 4
