@@ -256,9 +256,12 @@ def leaderboard(spark: SparkSession, rows: list[dict]) -> DataFrame:
 # --------------------------------------------------------------------------- persistence
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str, test_r2: float,
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str, test_r2: float | None,
                features: Sequence[str], encoding: str = "label") -> str:
-    """Store a fitted pipeline with a JSON sidecar: name, encoding, test R2, date and feature order."""
+    """Store a fitted pipeline with a JSON sidecar: name, encoding, test R2, date and feature order.
+
+    A model that learned from every row has no test R2.
+    """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{folder.rstrip('/')}/{name}-{stamp}"
     model.write().overwrite().save(f"{path}/model")

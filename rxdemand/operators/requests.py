@@ -163,34 +163,56 @@ def business_warnings(requests: DataFrame, as_of: dt.date) -> DataFrame:
     return requests.select("request_id", F.explode(flags).alias("warning"))
 
 
-def request_features(requests: DataFrame) -> DataFrame:
+def serving_columns(price: Column, stock: Column, rating: Column, promotion: Column, season: Column, density: Column,
+                    income: Column, atc: Column, date: Column, expiry: Column, entry: Column) -> dict[str, Column]:
+    """The seven core and six derived model features that need no sales history."""
+    dens, inc = D.density_code(density), D.income_code(income)
+    return {
+        "Season_Numeric": D.season_code(season),
+        "Price_Per_Unit": price,
+        "available_stock": stock,
+        "Effectiveness_Rating": rating,
+        "Promotion": promotion,
+        "Population_Density_Numeric": dens,
+        "Income_Level_Numeric": inc,
+        "Seasonal_Multiplier": D.serving_multiplier(atc, season),
+        "Stock_Turnover_Ratio": F.try_divide(F.lit(0.1) * stock, stock + F.lit(1.0)),
+        "Days_Until_Expiry": F.coalesce(F.date_diff(expiry, date), F.lit(60)).cast("int"),
+        "Days_Since_Stock_Entry": F.coalesce(F.date_diff(date, entry), F.lit(30)).cast("int"),
+        "Price_Effectiveness_Ratio": F.try_divide(price, rating + F.lit(0.1)),
+        "Promo_Demo_Impact": (promotion * dens * inc).cast("double"),
+    }
+
+
+def model_inputs(columns: dict[str, Column]) -> list[Column]:
+    """Features as a model takes them: all numbers are doubles, and an undefined ratio is 0."""
+    return [F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in columns.items()]
+
+
+def request_features(requests: DataFrame, keys: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Seven core and six derived model features of point requests without history."""
-    ok = P.present("Pharmacy_Name") & P.present("Drug_ID")
-    price = P.number_or_default("Price_Per_Unit", 30.0, None)
-    stock = P.number_or_default("available_stock", 0.0, None)
-    rating = P.number_or_default("Effectiveness_Rating", 5.0, None)
-    promo = P.number_or_default("Promotion", 0.0, None)
-    season = P.trimmed("Season")
-    dens = D.density_code(F.lower(P.trimmed("Population_Density")))
-    inc = D.income_code(F.lower(P.trimmed("Income_Level")))
-    d = P.parse_iso_date("Date")
-    expiry, entry = P.parse_iso_date("expiration_date"), P.parse_iso_date("stock_entry_timestamp")
-    return requests.filter(ok).select(
-        "request_id",
-        D.season_code(season).alias("Season_Numeric"),
-        price.alias("Price_Per_Unit"),
-        stock.alias("available_stock"),
-        rating.alias("Effectiveness_Rating"),
-        promo.alias("Promotion"),
-        dens.alias("Population_Density_Numeric"),
-        inc.alias("Income_Level_Numeric"),
-        D.serving_multiplier(P.trimmed("ATC_Code"), season).alias("Seasonal_Multiplier"),
-        F.try_divide(F.lit(0.1) * stock, stock + F.lit(1.0)).alias("Stock_Turnover_Ratio"),
-        F.coalesce(F.date_diff(expiry, d), F.lit(60)).cast("int").alias("Days_Until_Expiry"),
-        F.coalesce(F.date_diff(d, entry), F.lit(30)).cast("int").alias("Days_Since_Stock_Entry"),
-        F.try_divide(price, rating + F.lit(0.1)).alias("Price_Effectiveness_Ratio"),
-        (promo * dens * inc).cast("double").alias("Promo_Demo_Impact"),
+    columns = serving_columns(
+        P.number_or_default("Price_Per_Unit", 30.0, None), P.number_or_default("available_stock", 0.0, None),
+        P.number_or_default("Effectiveness_Rating", 5.0, None), P.number_or_default("Promotion", 0.0, None),
+        P.trimmed("Season"), F.lower(P.trimmed("Population_Density")), F.lower(P.trimmed("Income_Level")),
+        P.trimmed("ATC_Code"), P.parse_iso_date("Date"), P.parse_iso_date("expiration_date"),
+        P.parse_iso_date("stock_entry_timestamp"),
     )
+    ok = P.present("Pharmacy_Name") & P.present("Drug_ID")
+    return requests.filter(ok).select(*keys, *[c.alias(name) for name, c in columns.items()])
+
+
+# Request fields that normalising leaves out but the model features need.
+STATED_FIELDS = ("Season", "Income_Level", "expiration_date", "stock_entry_timestamp")
+
+
+def normalized_inputs() -> list[Column]:
+    """Model inputs of normalised requests that kept their ``STATED_FIELDS``."""
+    return model_inputs(serving_columns(
+        F.col("Price_Per_Unit"), F.col("available_stock"), F.col("Effectiveness_Rating"), F.col("Promotion"),
+        P.trimmed("Season"), F.col("_density"), F.lower(P.trimmed("Income_Level")), F.col("ATC_Code"), F.col("Date"),
+        P.parse_iso_date("expiration_date"), P.parse_iso_date("stock_entry_timestamp"),
+    ))
 
 
 def stable_code(c: Column, buckets: int = 1000) -> Column:
@@ -279,28 +301,16 @@ SERVING_FEATURES = [
 ]
 
 
-def sales_serving_features(sales: DataFrame) -> DataFrame:
-    """The history-free request features computed from sales rows, so a model trained on sales can score requests.
+def sales_inputs() -> list[Column]:
+    """Model inputs of sales rows, with the defaults of absent request fields."""
+    number = lambda c, default: F.coalesce(F.col(c).cast("double"), F.lit(default))
+    return model_inputs(serving_columns(
+        number("Price_Per_Unit", 30.0), number("available_stock", 0.0), number("Effectiveness_Rating", 5.0),
+        number("Promotion", 0.0), F.trim("Season"), F.lower(F.trim("Population_Density")), F.lower(F.trim("Income_Level")),
+        F.trim("ATC_Code"), F.col("Date"), F.to_date("expiration_date"), F.to_date("stock_entry_timestamp"),
+    ))
 
-    The same defaults and formulas as ``request_features`` apply, with the
-    sale's typed columns in place of request text.
-    """
-    price = F.coalesce(F.col("Price_Per_Unit"), F.lit(30.0))
-    stock = F.coalesce(F.col("available_stock"), F.lit(0.0))
-    rating = F.coalesce(F.col("Effectiveness_Rating").cast("double"), F.lit(5.0))
-    promo = F.coalesce(F.col("Promotion").cast("double"), F.lit(0.0))
-    season = F.trim(F.col("Season"))
-    dens = D.density_code(F.lower(F.trim(F.col("Population_Density"))))
-    inc = D.income_code(F.lower(F.trim(F.col("Income_Level"))))
-    return sales.filter(F.col("units_sold").isNotNull()).select(
-        "sale_id", "units_sold",
-        D.season_code(season).cast("double").alias("Season_Numeric"), price.alias("Price_Per_Unit"),
-        stock.alias("available_stock"), rating.alias("Effectiveness_Rating"), promo.alias("Promotion"),
-        dens.cast("double").alias("Population_Density_Numeric"), inc.cast("double").alias("Income_Level_Numeric"),
-        D.serving_multiplier(F.trim(F.col("ATC_Code")), season).alias("Seasonal_Multiplier"),
-        F.coalesce(F.try_divide(F.lit(0.1) * stock, stock + F.lit(1.0)), F.lit(0.0)).alias("Stock_Turnover_Ratio"),
-        F.coalesce(F.date_diff(F.to_date("expiration_date"), F.col("Date")), F.lit(60)).cast("double").alias("Days_Until_Expiry"),
-        F.coalesce(F.date_diff(F.col("Date"), F.to_date("stock_entry_timestamp")), F.lit(30)).cast("double").alias("Days_Since_Stock_Entry"),
-        F.coalesce(F.try_divide(price, rating + F.lit(0.1)), F.lit(0.0)).alias("Price_Effectiveness_Ratio"),
-        (promo * dens * inc).cast("double").alias("Promo_Demo_Impact"),
-    )
+
+def sales_serving_features(sales: DataFrame) -> DataFrame:
+    """The history-free request features computed from sales rows, so a model trained on sales can score requests."""
+    return sales.filter(F.col("units_sold").isNotNull()).select("sale_id", "units_sold", *sales_inputs())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxdemand.functions import domain as D
-from rxdemand.operators.stats import literal, statistic
+from rxdemand.operators.stats import literal, ordered_positions, statistic, weighted_positions
 
 # Restock bands and their ranks, most urgent first.
 BANDS = ["URGENT", "HIGH", "MEDIUM", "LOW"]
@@ -50,6 +50,11 @@ def _latest(value: str) -> Column:
     return F.max_by(F.col(value), F.struct(F.col("Date"), F.col("sale_id")))
 
 
+def last_known(c: str) -> Column:
+    """The last non-null value of a column by date, ties to the largest sale_id."""
+    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("Date", "sale_id"))).alias(c)
+
+
 def recent_rows(sales: DataFrame, days: int = 30) -> DataFrame:
     """Rows whose Date is within ``days`` days before the table's last Date (inclusive)."""
     last_date = statistic(sales, F.max("Date"))
@@ -57,7 +62,12 @@ def recent_rows(sales: DataFrame, days: int = 30) -> DataFrame:
 
 
 def restock_recent(sales: DataFrame, days: int = 30) -> DataFrame:
-    """Restock plan from the last ``days`` days of complete rows.
+    """Restock plan from the last ``days`` days of complete rows; see ``priced_plan``."""
+    return priced_plan(sales, days).drop("unit_price")
+
+
+def priced_plan(sales: DataFrame, days: int = 30) -> DataFrame:
+    """The recent restock plan with the unit price on the row that gives each series' stock.
 
     avg_daily_sales is the mean over the series' rows (not calendar days);
     the band thresholds 7, 14 and 30 days are inclusive.
@@ -67,6 +77,7 @@ def restock_recent(sales: DataFrame, days: int = 30) -> DataFrame:
         F.avg("units_sold").alias("avg_daily_sales"),
         F.sum("units_sold").alias("total_sales"),
         _latest("available_stock").alias("current_stock"),
+        _latest("Price_Per_Unit").alias("unit_price"),
     )
     days_left = F.try_divide(F.col("current_stock"), F.col("avg_daily_sales"))
     forecast = F.col("avg_daily_sales") * F.lit(30.0)
@@ -83,10 +94,57 @@ def restock_recent(sales: DataFrame, days: int = 30) -> DataFrame:
         .select(
             "Drug_ID", "Pharmacy_Name", "avg_daily_sales", "total_sales", "current_stock",
             "days_supply_remaining", "forecast_30_day", "restock_needed", "priority", "priority_rank",
+            "unit_price",
         )
     )
 
 
+def fund_lines(plan: DataFrame, share: float = 0.5) -> DataFrame:
+    """Spend a budget of ``share`` of the plan's whole cost on its most urgent, then largest lines.
+
+    Lines are funded in order until the next one would exceed the budget.
+    Positions and running costs come from a range-partitioned sort, so a plan
+    of any length stays distributed.
+    """
+    lines = plan.filter("restock_needed > 0").select(
+        "Drug_ID", "Pharmacy_Name", "priority", "priority_rank", "restock_needed",
+        (F.col("restock_needed") * F.col("unit_price")).alias("cost"), (-F.col("restock_needed")).alias("_largest"),
+    )
+    placed = ordered_positions(lines, [], ["priority_rank", "_largest", "Drug_ID", "Pharmacy_Name"]).drop("_n")
+    summed, _ = weighted_positions(placed, [], "_pos", "cost")
+    return summed.select(
+        "Drug_ID", "Pharmacy_Name", "priority", "restock_needed", "cost", (F.col("_pos") + 1).alias("position"),
+        F.col("_end").alias("cumulative_cost"), (F.col("_end") <= F.lit(share) * F.col("_n")).alias("funded"),
+    )
+
+
+def expiring_stock(sales: DataFrame, days: int = 30) -> DataFrame:
+    """Stock of each pharmacy and drug that will expire before it sells at the rate of the last ``days`` days.
+
+    Stock, price and expiry come from the series' latest row that has all
+    three.  Expired stock is wholly at risk; returns never make the rate negative.
+    """
+    rows = sales.na.drop(subset=["Pharmacy_Name", "Drug_ID", "Date"])
+    last_date = literal(statistic(rows, F.max("Date"))).cast("date")
+    on_shelf = F.struct("available_stock", "Price_Per_Unit", "expiration_date")
+    known = F.col("available_stock").isNotNull() & F.col("Price_Per_Unit").isNotNull() & F.col("expiration_date").isNotNull()
+    series = rows.groupBy("Pharmacy_Name", "Drug_ID").agg(
+        F.max_by(on_shelf, F.when(known, F.struct("Date", "sale_id"))).alias("_shelf"),
+        F.sum(F.when(F.col("Date") > F.date_sub(last_date, days), F.col("units_sold"))).alias("_sold"),
+    )
+    stock = F.col("_shelf.available_stock")
+    left = F.greatest(F.date_diff(F.to_date("_shelf.expiration_date"), last_date), F.lit(0))
+    sold = F.greatest(F.coalesce("_sold", F.lit(0.0)), F.lit(0.0))
+    at_risk = F.round(F.greatest(F.lit(0.0), stock - F.col("units_30d") * F.col("days_left") / F.lit(float(days))), 2)
+    return (
+        series.filter("_shelf is not null")
+        .withColumns({"current_stock": stock, "days_left": left, "units_30d": sold})
+        .withColumn("units_at_risk", at_risk)
+        .select("Pharmacy_Name", "Drug_ID", "current_stock", "days_left", "units_30d", "units_at_risk",
+                (F.col("units_at_risk") * F.col("_shelf.Price_Per_Unit")).alias("value_at_risk"))
+    )
+
+
 def restock_history(sales: DataFrame) -> DataFrame:
     """Restock plan from all complete history: strict thresholds, unrounded quantity."""
     plan = complete_rows(sales).groupBy("Drug_ID", "Pharmacy_Name").agg(
@@ -150,12 +208,7 @@ def restock_alerts(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
     """
     keys = ["Pharmacy_Name", "Drug_ID"]
     rows = sales.na.drop(subset=["units_sold", "Pharmacy_Name", "Drug_ID", "Date"])
-    order = F.struct(F.col("Date"), F.col("sale_id"))
-
-    def last_non_null(c: str) -> Column:
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
-
-    last = rows.groupBy(*keys).agg(*[last_non_null(c) for c in ("units_sold", "available_stock", "ATC_Code", "Province")])
+    last = rows.groupBy(*keys).agg(*[last_known(c) for c in ("units_sold", "available_stock", "ATC_Code", "Province")])
     seasons = [D.SEASONS[[m for m in range(4) if day.month in D.SEASON_MONTHS[D.SEASONS[m]]][0]] for day in alert_days(as_of, days)]
     per_day = F.array(*[D.training_multiplier(F.col("ATC_Code"), F.lit(s)) for s in seasons])
     demand = F.aggregate(per_day, F.lit(0.0), lambda acc, m: acc + F.col("units_sold") * m)
@@ -211,6 +264,41 @@ SELECT Drug_ID, Pharmacy_Name, avg_daily_sales, total_sales, current_stock, days
 FROM d
 """
 
+# Reference SQL (DuckDB) for fund_lines over the recent plan, with half the plan's cost as budget.
+RESTOCK_BUDGET_SQL = f"""
+WITH plan AS ({RESTOCK_RECENT_SQL}),
+price AS (
+  SELECT Drug_ID, Pharmacy_Name, arg_max(Price_Per_Unit, (Date, sale_id)) AS price
+  FROM pharmacy_sales WHERE {_COMPLETE} GROUP BY ALL),
+lines AS (SELECT *, restock_needed * price AS cost FROM plan JOIN price USING (Drug_ID, Pharmacy_Name) WHERE restock_needed > 0),
+placed AS (
+  SELECT *, row_number() OVER o AS position, sum(cost) OVER (o ROWS UNBOUNDED PRECEDING) AS cumulative_cost
+  FROM lines WINDOW o AS (ORDER BY priority_rank, restock_needed DESC, Drug_ID, Pharmacy_Name))
+SELECT Drug_ID, Pharmacy_Name, priority, restock_needed, cost, position, cumulative_cost,
+       cumulative_cost <= (SELECT sum(cost) / 2 FROM lines) AS funded
+FROM placed
+"""
+
+# Reference SQL (DuckDB) for expiring_stock.
+EXPIRING_STOCK_SQL = """
+WITH sales AS (SELECT * FROM pharmacy_sales WHERE Pharmacy_Name IS NOT NULL AND Drug_ID IS NOT NULL AND Date IS NOT NULL),
+latest AS (
+  SELECT Pharmacy_Name, Drug_ID, available_stock AS stock, Price_Per_Unit AS price, CAST(expiration_date AS DATE) AS expiry
+  FROM sales WHERE available_stock IS NOT NULL AND Price_Per_Unit IS NOT NULL AND expiration_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Pharmacy_Name, Drug_ID ORDER BY Date DESC, sale_id DESC) = 1),
+sold AS (
+  SELECT Pharmacy_Name, Drug_ID, greatest(0.0, sum(units_sold)) AS units
+  FROM sales WHERE Date > (SELECT max(Date) FROM sales) - 30 GROUP BY ALL),
+s AS (
+  SELECT Pharmacy_Name, Drug_ID, stock, price, coalesce(units, 0.0) AS units,
+         CAST(greatest(0, expiry - (SELECT max(Date) FROM sales)) AS INTEGER) AS days_left
+  FROM latest LEFT JOIN sold USING (Pharmacy_Name, Drug_ID))
+SELECT Pharmacy_Name, Drug_ID, stock AS current_stock, days_left, units AS units_30d,
+       round(greatest(0.0, stock - units * days_left / 30.0), 2) AS units_at_risk,
+       round(greatest(0.0, stock - units * days_left / 30.0), 2) * price AS value_at_risk
+FROM s
+"""
+
 # Reference SQL (DuckDB) for restock_history.
 RESTOCK_HISTORY_SQL = f"""
 WITH complete AS (SELECT * FROM pharmacy_sales WHERE {_COMPLETE}),

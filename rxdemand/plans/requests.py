@@ -195,6 +195,11 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ME.regression_metrics(prediction_log(spark, root))
 
 
+def segment_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Where deployed models go wrong: accuracy and bias per model, drug, pharmacy and season."""
+    return ME.segment_accuracy(prediction_log(spark, root), table(spark, root, "prediction_targets"))
+
+
 def residual_summary(spark: SparkSession, root: str) -> DataFrame:
     return ME.residual_summary(prediction_log(spark, root))
 

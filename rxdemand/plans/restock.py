@@ -48,6 +48,24 @@ def restock_plan_totals(spark: SparkSession, root: str) -> DataFrame:
     return R.plan_totals(R.restock_recent(sales(spark, root)))
 
 
+def restock_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Spend half of what the recent plan would cost on its most urgent lines.
+
+    Writes the funded lines as an order list and the funded and unfunded cost per priority.
+    """
+    out = output_dir(spark, "restock_budget")
+    lines = stored(spark, R.fund_lines(R.priced_plan(sales(spark, root))), f"{out}/lines")
+    write_report(lines.filter("funded").orderBy("position"), f"{out}/orders")
+    cost = lambda funded: F.coalesce(F.sum(F.when(F.col("funded") == funded, F.col("cost"))), F.lit(0.0))
+    write_report(lines.groupBy("priority").agg(cost(True).alias("funded_cost"), cost(False).alias("unfunded_cost")), f"{out}/costs")
+    return lines
+
+
+def expiring_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Units and value of stock that will expire before it sells, per pharmacy and drug."""
+    return R.expiring_stock(sales(spark, root))
+
+
 def run_restock_alerts(spark: SparkSession, sales_df: DataFrame, out: str, as_of: dt.date, days: int = 30) -> DataFrame:
     alerts = stored(spark, R.restock_alerts(sales_df, as_of, days), f"{out}/alerts")
     write_report(R.order_alerts(alerts), f"{out}/report")

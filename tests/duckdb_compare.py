@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["pharmacy_sales", "demand_requests", "range_requests", "request_batches", "market_requests", "prediction_log"]
+TABLES = ["pharmacy_sales", "demand_requests", "range_requests", "request_batches", "market_requests", "prediction_log",
+          "prediction_targets"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

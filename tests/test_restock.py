@@ -13,6 +13,8 @@ CASES = [
     (jobs.urgent_restock_items, R.URGENT_RESTOCK_ITEMS_SQL, ["rank"]),
     (jobs.restock_plan_totals, R.RESTOCK_PLAN_TOTALS_SQL, None),
     (jobs.restock_alerts, R.RESTOCK_ALERTS_SQL, ["Pharmacy_Name", "Drug_ID"]),
+    (jobs.restock_budget, R.RESTOCK_BUDGET_SQL, ["Drug_ID", "Pharmacy_Name"]),
+    (jobs.expiring_stock, R.EXPIRING_STOCK_SQL, ["Drug_ID", "Pharmacy_Name"]),
 ]
 
 
