@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rxdemand.llm.perfect_hash import PerfectHash
 from rxdemand.llm.storage import make_folder, read_file, write_file
-from rxdemand.llm.texts import ASCII_SPACE, keep, replace_columns, utf8
+from rxdemand.llm.texts import ASCII_SPACE, keep, replace_columns, small_batches, utf8
 from rxdemand.session import run_dir
 
 SHARD_KEYS = 500_000
@@ -57,7 +57,7 @@ def index_frequent_lines(docs: DataFrame, text: str = "text", min_docs: int = 10
     spark = docs.sparkSession
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [np.unique(_hashes(doc.split(b"\n")), axis=0) for doc in utf8(batch["text"])]
             rows = np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
             rows = rows[rows.any(axis=1)].view(np.int64)

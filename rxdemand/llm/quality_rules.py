@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import ASCII_SPACE, replace_columns, utf8
+from rxdemand.llm.texts import ASCII_SPACE, replace_columns, small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -148,7 +148,7 @@ def learn_references(
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[bytes] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             blocks: dict[str, Counter] = {}
             for name, doc in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
                 blocks.setdefault(name, Counter()).update(doc.lower().split())
@@ -164,7 +164,7 @@ def learn_references(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, hashes = _index(candidates)
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             for name, doc in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
                 row = np.concatenate((class_counts(doc), _word_counts(doc.lower().split(), order, hashes)))
                 sums[name] = sums[name] + row if name in sums else row
