@@ -9,8 +9,12 @@ earliest anywhere.  Documents that agree on a whole band of registers are
 candidates, and the similarity of candidates is computed exactly.
 
 Equal texts are one text throughout, however many copies there are.  In a band
-every text is compared with the first and the last one only, so a band of any
-size costs two comparisons a text; similar texts share many bands.
+every text is first compared with three others: the first, the last and the
+most central one, which shares its bands with the most texts, as an original
+does with its edited copies.  That links nearly all similar texts at three
+comparisons a text.  Texts of a band that are still in different classes are
+then compared with each other, in blocks of bounded size, so that every
+candidate is covered.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from rxdemand.llm.perfect_hash import mix
 from rxdemand.llm.texts import keep, replace_columns, utf8
 
 BLOCK_SHINGLES = 500_000
+# A block of a crowded band has about 512 texts, or fewer long ones: each counts 1, and 1 more for every 8 KiB.
+BLOCK_LOAD = 512
 
 
 def shingles(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +106,26 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (up_to[common] / y[common] + after[common] / x[common])).sum())
 
 
+def missing_links(
+    band: int, sides: np.ndarray, classes: np.ndarray, keys: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], similarity: float
+) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes with similar texts across two sides of a band.
+
+    With one side only, its texts are compared with each other.  A pair that
+    shares several bands is compared in the first of them, and no pair is
+    compared once its classes are joined.
+    """
+    found, classes, alone = [], classes.copy(), (sides == sides[0]).all()
+    for i in range(len(sets)):
+        others = i + 1 + np.flatnonzero((classes[i + 1 :] != classes[i]) & (alone | (sides[i + 1 :] != sides[i])))
+        first = (keys[others] == keys[i]).argmax(axis=1)
+        for j in others[keys[i][first] == band]:
+            if classes[j] != classes[i] and probability_jaccard(sets[i], sets[j]) >= similarity:
+                found.append((i, int(j)))
+                classes[classes == classes[j]] = classes[i]
+    return found
+
+
 def near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8, words: int = 5, bands: int = 25, rows: int = 5
 ) -> DataFrame:
@@ -119,12 +145,17 @@ def near_duplicates(
         return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * bands, pa.int32()), pa.array(keys.ravel()))
 
     source = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    signed = keep(spark, source.select("id", F.md5("text").alias("digest"), bands_of("text").alias("bands")), "signatures")
-    distinct = signed.where("id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
-    entries = distinct.where("size(bands) > 0").select("first", F.explode("bands").alias("band"))
-    ends = entries.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    met = entries.join(ends, "band").select(F.explode(F.array("low", "high")).alias("a"), F.col("first").alias("b")).where("a <> b")
-    pairs = keep(spark, met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+    load = (1 + F.octet_length("text") / 8192).alias("load")
+    signed = keep(spark, source.select("id", F.md5("text").alias("digest"), load, bands_of("text").alias("bands")), "signatures")
+    distinct = signed.where("id is not null").groupBy("digest").agg(*[F.min(c).alias(n) for c, n in (("id", "first"), ("bands", "bands"), ("load", "load"))])
+    entries = distinct.where("size(bands) > 0").select("first", "load", F.explode("bands").alias("band"))
+    ends = entries.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size")).where("low < high")
+    shared = keep(spark, entries.join(ends, "band"), "shared-bands")
+    company = shared.groupBy("first").agg(F.sum("size").alias("company"))
+    centres = shared.join(company, "first").groupBy("band").agg(F.max(F.struct("company", "first"))["first"].alias("centre"))
+    met = keep(spark, shared.join(centres, "band"), "met")
+    tried = met.select(F.explode(F.array_distinct(F.array("low", "high", "centre"))).alias("a"), F.col("first").alias("b")).where("a <> b")
+    pairs = keep(spark, tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
 
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -139,8 +170,39 @@ def near_duplicates(
     side = lambda name: source.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     compared = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("similarity", compare("text_a", "text_b"))
     links = compared.where(F.col("similarity") >= similarity).select("a", "b")
-    copies = signed.where("id is not null").join(distinct.select("digest", "first"), "digest").select(F.col("first").alias("a"), F.col("id").alias("b"))
     classes = components(links)
-    placed = copies.join(classes.withColumnRenamed("id", "a"), "a", "left")
-    result = placed.select(F.col("b").alias(key), F.coalesce("class_id", "a").alias("class_id"))
+
+    # What is left of each band: texts that have not met each other, if they are of several classes.
+    named = classes.select(F.col("id").alias("first"), "class_id")
+    left = met.where("first not in (low, high, centre)").select("band", "first", "load").join(named, "first", "left")
+    left = keep(spark, left.withColumn("class_id", F.coalesce("class_id", "first")), "unmet")
+    sizes = left.groupBy("band", "class_id").agg(F.sum("load").alias("load"))
+    largest = F.max(F.struct("load", "class_id"))
+    mixed = sizes.groupBy("band").agg(largest["class_id"].alias("main"), largest["load"].alias("most"), F.sum("load").alias("all"), F.count("*").alias("n"))
+    blocks = lambda total: F.ceil(total / BLOCK_LOAD).cast("int")
+    mixed = mixed.where("n > 1").select("band", "main", blocks(F.col("all") - F.col("most")).alias("others"), blocks(F.col("most")).alias("mains"))
+    # The largest class needs no comparison within itself, so its blocks only meet those of the others.
+    is_main, salt = F.col("class_id") == F.col("main"), F.xxhash64("first")
+    block = F.when(is_main, F.col("others") + F.pmod(salt, "mains")).otherwise(F.pmod(salt, "others")).cast("int")
+    partners = F.sequence(F.lit(0), F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    dealt = left.join(mixed, "band").select("band", "first", "class_id", block.alias("block"), F.explode(partners).alias("partner"))
+    dealt = dealt.join(distinct.select("first", "bands"), "first").join(source.withColumnRenamed("id", "first"), "first")
+
+    def compare_blocks(group: pa.Table) -> pa.Table:
+        names = group["class_id"].to_pylist()
+        number = {name: i for i, name in enumerate(dict.fromkeys(names))}
+        sets = [shingles(t, words) for t in utf8(group["text"])]
+        numbers = np.array([number[name] for name in names])
+        found = missing_links(group["band"][0].as_py(), group["block"].to_numpy(), numbers, np.array(group["bands"].to_pylist()), sets, similarity)
+        kind = group.schema.field("class_id").type
+        return pa.table({side: pa.array([names[pair[at]] for pair in found], kind) for at, side in enumerate("ab")})
+
+    kind = source.schema["id"].dataType.simpleString()
+    meetings = dealt.groupBy("band", F.least("block", "partner").alias("lower"), F.greatest("block", "partner").alias("upper"))
+    joined = components(meetings.applyInArrow(compare_blocks, f"a {kind}, b {kind}"))
+
+    copies = signed.where("id is not null").join(distinct.select("digest", "first"), "digest").select("first", "id")
+    placed = copies.join(named, "first", "left").select("id", F.coalesce("class_id", "first").alias("class"))
+    placed = placed.join(joined.withColumnRenamed("id", "class"), "class", "left")
+    result = placed.select(F.col("id").alias(key), F.coalesce("class_id", "class").alias("class_id"))
     return result.union(signed.where("id is null").select("id", "id"))

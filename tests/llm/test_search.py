@@ -31,6 +31,31 @@ def test_near_duplicates_group_copies_and_edits(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_link_every_candidate_of_a_crowded_band(spark):
+    """Edited copies resemble their original, but not each other nor the ends of their bands."""
+    rng = random.Random(8)
+    rows = []
+    for family in range(2):
+        base = [f"f{family}w{i}" for i in range(400)]
+        for copy in range(60):
+            words = list(base)
+            for at in rng.sample(range(0, 400, 8), 0 if copy == 31 else 8):
+                words[at] = f"edit{rng.random()}"
+            rows.append((family * 100 + copy, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 100 * 100 for i, _ in rows}
+
+
+def test_blocks_of_a_band_find_links_that_its_ends_and_centre_miss(spark, monkeypatch):
+    """Pairs of similar texts among many that only share a band: every pair is found, in blocks of any size."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 7)
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda texts, words, bands, rows: np.tile(np.arange(bands), (len(texts), 1)))
+    text = lambda i: " ".join(f"t{i // 2 if i < 40 else 99}w{k}" for k in range(50)) + f" end{i}"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(60)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, bands=3).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 if i < 40 else 40 for i in range(60)}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = (near_duplicates.shingles(t.encode(), 2) for t in ("a b c d e f g a b a b", "a b c d e x g a b"))
     everything = sorted({*a[0], *b[0]})
