@@ -3,7 +3,9 @@
 A document's histogram of character classes and of common words is compared
 with references learned from the whole corpus, one per language, by
 Jensen-Shannon distance.  Text that no reference resembles (symbol noise,
-tables, shouting) is rejected.  Short texts have unsteady histograms, so each
+tables, shouting) is rejected.  Every text is compared with the references of
+the widespread languages, and with that of its own language if that is a rare
+one.  Short texts have unsteady histograms, so each
 comparison applies from a minimum length only.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +48,15 @@ _CLASS_OF = _class_table()
 
 @dataclass(frozen=True)
 class References:
-    """Language references: the common words, and a row per language of class and word shares."""
+    """Language references: the common words, and a row per language of class and word shares.
+
+    Rare languages have references of their own, by name, for texts that state them.
+    """
 
     words: tuple[bytes, ...]
     classes: np.ndarray
     word_shares: np.ndarray
+    rare: dict[str, References] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -124,65 +130,77 @@ def _index(words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     return order, hashes[order]
 
 
+def _references(words: tuple[bytes, ...], totals: np.ndarray, word_share: float) -> References:
+    """References from a row per language of class counts, counts of ``words`` and the count of all other words."""
+    classes, counts = totals[:, : len(CLASSES)], totals[:, len(CLASSES) :]
+    counts = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    common = np.flatnonzero((counts[:, :-1] >= word_share).any(axis=0))
+    shares = np.column_stack((counts[:, common], 1 - counts[:, common].sum(axis=1)))
+    return References(tuple(words[i] for i in common), classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), shares)
+
+
 def learn_references(
     docs: DataFrame, text: str = "text", lang: str = "lang", word_share: float = 0.004, lang_share: float = 0.01
 ) -> References:
-    """References from every document of the corpus, one per language.
+    """References from every document of the corpus, one per stated language.
 
-    Common words make up at least ``word_share`` of a language's words; a
-    language counts if at least ``lang_share`` of the documents state it, so
-    neither list grows with the corpus.  Documents without text, or without a
-    language, teach nothing.  Without any usable document the references are
-    empty and no text is held against them.
+    Common words make up at least ``word_share`` of a language's words.  A
+    language is widespread if at least ``lang_share`` of the documents state
+    it; all others are rare and only keep their own common words, so that the
+    references grow with the number of languages and not with the corpus.
+    Documents without text, or without a language, teach nothing.  Without any
+    usable document the references are empty and no text is held against them.
 
     A word with that share of a language has it in at least one block of its
     documents, so the first pass only passes on the frequent words of each
     block and the second counts exactly those.
     """
     source = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text <> ''")
-    sizes = source.groupBy("lang").count().withColumn("all", F.expr("sum(count) over ()"))
-    langs = sorted(r.lang for r in sizes.where(F.col("count") >= lang_share * F.col("all")).collect())
-    if not langs:
-        return References((), np.zeros((0, len(CLASSES))), np.zeros((0, 1)))
-    source = source.where(F.col("lang").isin(langs))
+    sizes = {r.lang: r["count"] for r in source.groupBy("lang").count().collect()}
+    widespread = sorted(name for name, n in sizes.items() if n >= lang_share * sum(sizes.values()))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
+        sent: set[tuple[str, bytes]] = set()
         for batch in small_batches(batches):
             blocks: dict[str, Counter] = {}
             for name, doc in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
                 blocks.setdefault(name, Counter()).update(doc.lower().split())
-            for counts in blocks.values():
+            for name, counts in blocks.items():
                 least = word_share * counts.total()
-                new = {w for w, n in counts.items() if n >= least} - sent
-                sent |= new
-                yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(new), pa.binary())})
+                new = sorted({(name, w) for w, n in counts.items() if n >= least} - sent)
+                sent.update(new)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(new), pa.string()), "word": pa.array([w for _, w in new], pa.binary())})
 
     # A small block can be one odd document; its words drop out again below.
-    candidates = tuple(sorted(bytes(r.word) for r in source.mapInArrow(frequent, "word binary").distinct().collect()))
+    candidates: dict[str, set[bytes]] = {}
+    for r in source.mapInArrow(frequent, "lang string, word binary").distinct().collect():
+        candidates.setdefault(r.lang, set()).add(bytes(r.word))
+    shared = tuple(sorted(set().union(*(candidates.get(name, ()) for name in widespread))))
+    words_of = {name: shared if name in widespread else tuple(sorted(candidates.get(name, ()))) for name in sizes}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, hashes = _index(candidates)
+        of_shared = _index(shared)
+        indexes: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         sums: dict[str, np.ndarray] = {}
         for batch in small_batches(batches):
             for name, doc in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
-                row = np.concatenate((class_counts(doc), _word_counts(doc.lower().split(), order, hashes)))
+                if name not in indexes:
+                    indexes[name] = of_shared if name in widespread else _index(words_of[name])
+                row = np.concatenate((class_counts(doc), _word_counts(doc.lower().split(), *indexes[name])))
                 sums[name] = sums[name] + row if name in sums else row
         for name, row in sums.items():
             at = np.flatnonzero(row)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(at), pa.string()), "at": pa.array(at, pa.int32()), "n": row[at]})
 
-    totals = np.zeros((len(langs), len(CLASSES) + len(candidates) + 1))
+    totals = {name: np.zeros(len(CLASSES) + len(words) + 1) for name, words in words_of.items()}
     for r in source.mapInArrow(count, "lang string, at int, n double").groupBy("lang", "at").agg(F.sum("n").alias("n")).collect():
-        totals[langs.index(r.lang), r.at] = r.n
-    classes, words = totals[:, : len(CLASSES)], totals[:, len(CLASSES) :]
-    words = words / np.maximum(words.sum(axis=1, keepdims=True), 1)
-    common = np.flatnonzero((words[:, :-1] >= word_share).any(axis=0))
-    shares = np.column_stack((words[:, common], 1 - words[:, common].sum(axis=1)))
-    return References(tuple(candidates[i] for i in common), classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), shares)
+        totals[r.lang][r.at] = r.n
+    rows = np.array([totals[name] for name in widespread]).reshape(len(widespread), len(CLASSES) + len(shared) + 1)
+    rare = {name: _references(words_of[name], totals[name][None], word_share) for name in sizes if name not in widespread}
+    return replace(_references(shared, rows, word_share), rare=rare)
 
 
-def judge(docs: DataFrame, references: References, limits: Limits = Limits(), text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, references: References, limits: Limits = Limits(), text: str = "text", lang: str = "lang") -> DataFrame:
     """Add text counts, distances from the nearest reference and the verdict ``kept`` to every document.
 
     Null text counts as empty.  A document fails the base rules with fewer
@@ -195,19 +213,21 @@ def judge(docs: DataFrame, references: References, limits: Limits = Limits(), te
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
         "class_distance double, word_distance double"
     )
-    def measure(texts: pa.Array) -> pa.Array:
-        order, hashes = _index(references.words)
+    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        widespread = [(references, _index(references.words))] if len(references.classes) else []
         rows = []
-        for doc in utf8(texts):
+        for doc, name in zip(utf8(texts), langs.to_pylist()):
+            own = references.rare.get(name)
+            usual = widespread + [(own, _index(own.words))] if own else widespread
             words = doc.split()
             counts = text_counts(doc, words)
             by_class = by_word = None
-            if len(references.classes) and len(doc) >= limits.min_chars:
+            if usual and len(doc) >= limits.min_chars:
                 classes = class_counts(doc)
-                by_class = float(jensen_shannon(classes / max(classes.sum(), 1), references.classes).min())
-            if len(references.classes) and len(words) >= limits.min_words:
-                shares = _word_counts(doc.lower().split(), order, hashes) / len(words)
-                by_word = float(jensen_shannon(shares, references.word_shares).min())
+                by_class = min(float(jensen_shannon(classes / max(classes.sum(), 1), r.classes).min()) for r, _ in usual)
+            if usual and len(words) >= limits.min_words:
+                lower = doc.lower().split()
+                by_word = min(float(jensen_shannon(_word_counts(lower, *index) / len(words), r.word_shares).min()) for r, index in usual)
             rows.append((*counts, by_class, by_word))
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance")
         kinds = (pa.int64(),) * 5 + (pa.float64(),) * 2
@@ -216,7 +236,7 @@ def judge(docs: DataFrame, references: References, limits: Limits = Limits(), te
 
     m = F.col("_measured")
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance")
-    measured = replace_columns(docs.withColumn("_measured", measure(F.col(text))), {n: m[n] for n in names}).drop("_measured")
+    measured = replace_columns(docs.withColumn("_measured", measure(F.col(text), F.col(lang))), {n: m[n] for n in names}).drop("_measured")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= limits.class_distance) & (
         F.coalesce("word_distance", F.lit(0.0)) <= limits.word_distance

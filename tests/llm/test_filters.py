@@ -38,6 +38,16 @@ def test_rules_reject_unlike_text_and_survive_odd_rows(spark):
     assert quality_rules.judge(empty, quality_rules.learn_references(empty)).count() == 0
 
 
+def test_rules_judge_a_rare_language_by_its_own_texts(spark):
+    rng = random.Random(9)
+    word = lambda: rng.choice(["и", "не", "на"]) if rng.random() < 0.4 else "".join(rng.choices("аеинорст", k=6))
+    prose = [(1000 + i, " ".join(word() for _ in range(120)), "ru", None) for i in range(9)]
+    noise = [(1100, " ".join(word() + "$$$ 777" for _ in range(120)), "ru", None), (1101, prose[0][1], "en", None)]
+    docs = _corpus(spark, [*prose, *noise, *((2000 + i, _prose(rng, 60), "en", None) for i in range(1000))])
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(docs, quality_rules.learn_references(docs)).collect()}
+    assert all(kept[i] for i, *_ in prose) and not any(kept[i] for i, *_ in noise)
+
+
 def test_classifier_on_held_out_texts(spark):
     docs = _corpus(spark, [(200, None, None, None), (200, None, None, None)])
     labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality"))
