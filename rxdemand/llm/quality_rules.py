@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import ASCII_SPACE, replace_columns, small_batches, utf8
+from rxdemand.llm.texts import ASCII_SPACE, keep, replace_columns, small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -151,29 +151,35 @@ def learn_references(
     Documents without text, or without a language, teach nothing.  Without any
     usable document the references are empty and no text is held against them.
 
-    A word with that share of a language has it in at least one block of its
-    documents, so the first pass only passes on the frequent words of each
-    block and the second counts exactly those.
+    The first pass finds a few hundred candidates a language, and the second
+    counts exactly those.  Each block of documents reports the words above half
+    the share, by how much they exceed it.  A word can't gain more than half the
+    share from blocks that don't report it, so the reports of every common word
+    add up to the other half at least.
     """
     source = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text <> ''")
     sizes = {r.lang: r["count"] for r in source.groupBy("lang").count().collect()}
     widespread = sorted(name for name, n in sizes.items() if n >= lang_share * sum(sizes.values()))
 
+    half = word_share / 2
+
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[tuple[str, bytes]] = set()
         for batch in small_batches(batches):
             blocks: dict[str, Counter] = {}
             for name, doc in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
                 blocks.setdefault(name, Counter()).update(doc.lower().split())
             for name, counts in blocks.items():
-                least = word_share * counts.total()
-                new = sorted({(name, w) for w, n in counts.items() if n >= least} - sent)
-                sent.update(new)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(new), pa.string()), "word": pa.array([w for _, w in new], pa.binary())})
-
-    # A small block can be one odd document; its words drop out again below.
+                least = half * counts.total()
+                over = {w: n - least for w, n in counts.items() if n >= least}
+                columns = [name] * (len(over) + 1), [*over, None], [*over.values(), float(counts.total())]  # the last row has all words
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.binary(), pa.float64()))], ["lang", "word", "over"])
+
+    reports = source.mapInArrow(frequent, "lang string, word binary, over double").groupBy("lang", "word").agg(F.sum("over").alias("over"))
+    reports = keep(docs.sparkSession, reports, "frequent-words")
+    totals = reports.where("word is null").select("lang", F.col("over").alias("total"))
+    enough = F.col("over") >= half * F.col("total") * (1 - 1e-9)  # sums of fractions are rounded
     candidates: dict[str, set[bytes]] = {}
-    for r in source.mapInArrow(frequent, "lang string, word binary").distinct().collect():
+    for r in reports.where("word is not null").join(totals, "lang").where(enough).select("lang", "word").collect():
         candidates.setdefault(r.lang, set()).add(bytes(r.word))
     shared = tuple(sorted(set().union(*(candidates.get(name, ()) for name in widespread))))
     words_of = {name: shared if name in widespread else tuple(sorted(candidates.get(name, ()))) for name in sizes}

@@ -48,6 +48,18 @@ def test_rules_judge_a_rare_language_by_its_own_texts(spark):
     assert all(kept[i] for i, *_ in prose) and not any(kept[i] for i, *_ in noise)
 
 
+def test_candidate_words_do_not_grow_with_odd_documents(spark, monkeypatch):
+    """Blocks of one short document report all its words, but only words common in the whole language are looked at again."""
+    rng = random.Random(3)
+    texts = ["the of " + " ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(18)) for _ in range(200)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(50)
+    looked_at = []
+    build = quality_rules._references
+    monkeypatch.setattr(quality_rules, "_references", lambda words, *rest: looked_at.append(words) or build(words, *rest))
+    assert quality_rules.learn_references(docs).words == (b"of", b"the")
+    assert looked_at == [(b"of", b"the")]
+
+
 def test_classifier_on_held_out_texts(spark):
     docs = _corpus(spark, [(200, None, None, None), (200, None, None, None)])
     labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality"))
