@@ -36,10 +36,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of copies and near copies."""
-    classes = near_duplicates.near_duplicates(docs)
-    first = classes.where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every group of copies and near copies, the one with the smallest doc_id.
+
+    Every row is a document of its own, also without a doc_id or with a repeated one.
+    """
+    rows = keep(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates.near_duplicates(rows, key="_row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    first = rows.select("doc_id", "_row").join(classes, "_row").groupBy("class_id").agg(smallest["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from rxdemand.llm import near_duplicates, top_k, warc
 
 
@@ -56,6 +57,13 @@ def test_blocks_of_a_band_find_links_that_its_ends_and_centre_miss(spark, monkey
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 if i < 40 else 40 for i in range(60)}
 
 
+def test_one_of_each_text_stays_whatever_its_id(spark):
+    rows = [(None, "first text"), (None, "second text"), (7, "third text"), (7, "fourth text"), (9, "third text"), (None, "third text"), (5, "fifth text"), (4, "fifth text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(str, got)) == sorted(str(r) for r in docs.collect() if tuple(r) not in {(9, "third text"), (None, "third text"), (5, "fifth text")})
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = (near_duplicates.shingles(t.encode(), 2) for t in ("a b c d e f g a b a b", "a b c d e x g a b"))
     everything = sorted({*a[0], *b[0]})
