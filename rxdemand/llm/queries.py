@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxdemand.llm import bpe, classifier, line_dedup, near_duplicates, packing, quality_rules, token_counts, token_files, top_k, warc
+from rxdemand.llm import (
+    bpe, classifier, infilling, line_dedup, near_duplicates, packing, quality_rules, token_counts, token_files, top_k, warc, window_packing,
+)
 from rxdemand.llm.texts import ids_crc32, keep
 from rxdemand.session import run_dir
 
@@ -91,3 +93,19 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of copies and near copies that every document belongs to, named by its smallest doc_id."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training windows of 2,048 tokens."""
+    pieces = window_packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, as digests of the example and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, root, "documents"))
+    digest = lambda column, name: F.sha2(column, 256).alias(name)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest("output", "output_sha256"), digest(infilling.restore(F.col("output"), F.col("form")), "restored_sha256"),
+    )
