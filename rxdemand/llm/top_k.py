@@ -10,13 +10,14 @@ smaller id.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS, QUERY_ROWS = 32_768, 1_024
-LARGEST = 1 << 24
+from rxdemand.llm.vector_blocks import by_blocks, matrix, usable, whole
 
 
 class BitSlices:
@@ -28,11 +29,12 @@ class BitSlices:
         raised = (vectors - self.low).T.astype(np.uint64)
         self.digits = max(int(raised.max()).bit_length(), 1)
         words = -(-self.rows // 64)
-        bits = np.zeros((2, len(raised), self.digits, words * 64), bool)
+        bits = np.zeros((len(raised), words * 64), bool)
+        self.slices = np.empty((2, len(raised), self.digits, words), np.uint64)
         for digit in range(self.digits):
-            bits[0, :, digit, : self.rows] = raised >> np.uint64(digit) & np.uint64(1)
-        bits[1] = ~bits[0]  # for negative factors
-        self.slices = np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
+            bits[:, : self.rows] = raised >> np.uint64(digit) & np.uint64(1)
+            self.slices[0, :, digit] = np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
+        self.slices[1] = ~self.slices[0]  # for negative factors
         self.all = np.packbits(np.arange(words * 64) < self.rows, bitorder="little").view(np.uint64)
 
     def scores(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
@@ -41,7 +43,7 @@ class BitSlices:
         columns: dict[int, list[np.ndarray]] = {}
         for place in range(int(size.max()).bit_length()):
             at = np.flatnonzero(size >> place & 1)
-            for digit in range(self.digits):
+            for digit in range(self.digits if len(at) else 0):
                 columns.setdefault(place + digit, []).append(self.slices[(query[at] < 0).astype(int), at, digit])
         result, place = [], 0
         while columns:
@@ -56,8 +58,8 @@ class BitSlices:
                 stack = np.concatenate((either ^ c, stack[3 * third :]))
             result.append(stack[0])
             place += 1
-        negative = int(size[query < 0].sum())
-        return result, self.low * int(query.sum()) - negative * ((1 << self.digits) - 1)
+        negative = sum(size[query < 0].tolist())
+        return result, self.low * sum(query.tolist()) - negative * ((1 << self.digits) - 1)
 
     def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows other than the query's own, in no order."""
@@ -75,59 +77,46 @@ class BitSlices:
                 sure, found, ties = sure | higher, found + count, ties & ~digit
         place = lambda bitmap: np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
         rows = np.concatenate((place(sure), place(ties)[: k - found]))
-        total = np.full(len(rows), added, np.int64)
+        kind = np.int64 if len(digits) < 62 and abs(added) < 1 << 62 else object
+        total = np.full(len(rows), added, kind)
         for power, digit in enumerate(digits):
-            total += (digit[rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << power
-        return self.ids[rows], total
+            total += (digit[rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64).astype(kind) << power
+        return self.ids[rows], np.clip(total, -(1 << 63), (1 << 63) - 1).astype(np.int64)
 
 
 def quantise(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", factor: float = 64.0) -> DataFrame:
-    """(id, vector) with every component x as floor(factor * x), held within 2^24 either way.
+    """(id, vector) with every component x as floor(factor * x), held within 2^62 either way.
 
-    Null or empty vectors and those with a null or non-finite component are
-    left out, as are null ids; of several vectors with one id the smallest stays.
+    Null vectors and those with a null or non-finite component are left out, as
+    are null ids; of several vectors with one id the smallest stays.
     """
-    whole = F.transform(F.col(vector), lambda x: F.floor(F.greatest(F.least(x.cast("double") * factor, F.lit(float(LARGEST))), F.lit(-float(LARGEST)))))
-    usable = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf"))) & (F.size(vector) > 0)
-    return vectors.where(usable & F.col(key).isNotNull()).select(F.col(key).alias("id"), whole.alias("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    """The vectors of a table as rows of ``width`` numbers; missing components are 0."""
-    lists = table["vector"].combine_chunks()
-    offsets, values = np.asarray(lists.offsets), np.asarray(lists.values)
-    sizes = np.diff(offsets)
-    matrix = np.zeros((len(sizes), width), np.int64)
-    matrix[np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) - np.repeat(offsets[:-1] - offsets[0], sizes)] = values[offsets[0] : offsets[-1]]
-    return matrix
+    rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).alias("id"), whole(F.col(vector), factor).alias("vector"))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k highest inner products of every query with all other vectors, ties to the smaller id.
 
-    Both tables come from ``quantise``.  Blocks of vectors meet blocks of
-    queries, each pair in a task of its own, and pass on k rows a query.
-    Returns (query_id, rank from 1, vec_id, score); fewer rows if there are
-    fewer candidates.
+    Both tables come from ``quantise``.  All queries pass by every block of
+    vectors, which is indexed once and answers each with k rows.  Missing
+    components count as 0, and scores are held within 64 bits.  Returns
+    (query_id, rank from 1, vec_id, score); fewer rows if there are fewer
+    candidates, and none for an empty table.
     """
-    blocks, groups = (max(1, -(-df.count() // size)) for df, size in ((vectors, BLOCK_ROWS), (queries, QUERY_ROWS)))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = vectors.select("id", "vector", part(blocks).alias("block"), every(groups).alias("group"))
-    right = queries.select("id", "vector", every(blocks).alias("block"), part(groups).alias("group"))
-
-    def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
-        found = []
-        if rows.num_rows and wanted.num_rows:
-            rows = rows.sort_by("id")
-            width = max(int(np.diff(np.asarray(t["vector"].combine_chunks().offsets)).max()) for t in (rows, wanted))
-            index = BitSlices(rows["id"].to_numpy(), _matrix(rows, width))
-            for own, query in zip(wanted["id"].to_pylist(), _matrix(wanted, width)):
+
+    def build(block: pa.Table) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        components = matrix(block["vector"], 1)
+        index, width = BitSlices(block["id"].to_numpy(), components), components.shape[1]
+
+        def answer(asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            found = []
+            for own, query in zip(asked["id"].to_pylist(), matrix(asked["vector"], width)[:, :width]):
                 ids, scores = index.top(own, query, k)
                 found.append((np.full(len(ids), own), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+        return answer
 
-    near = left.groupBy("block", "group").cogroup(right.groupBy("block", "group")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    near = by_blocks(vectors, queries, build, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

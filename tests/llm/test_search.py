@@ -1,12 +1,13 @@
 """Near duplicates, web archives and top-k search against brute force on small made-up rows."""
 
 import hashlib
+import math
 import random
 
 import numpy as np
 
 import corpus_pipeline
-from rxdemand.llm import near_duplicates, top_k, warc
+from rxdemand.llm import near_duplicates, top_k, vector_blocks, warc
 
 
 def test_near_duplicates_group_copies_and_edits(spark):
@@ -89,16 +90,32 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(index.where("page_id = '3'"), str(tmp_path / "warc")).count() == 1
 
 
-def test_top_k_equals_brute_force_with_ties(spark):
+def _best(rows, k, factor=64):
+    """The k best other rows of every row whose id is divisible by 20, by brute force."""
+    whole = {i: [math.floor(x * factor) for x in v] for i, v in rows}
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    best = {q: sorted((-score(q, i), i) for i in whole if i != q)[:k] for q in whole if q % 20 == 0}
+    return {(q, rank, i, -s) for q, found in best.items() for rank, (s, i) in enumerate(found, 1)}
+
+
+def test_top_k_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 150)
     rng = np.random.default_rng(6)
-    vectors = rng.integers(-3, 4, (400, 5)) / 64 + 1e-4
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0, None]), (902, [float("nan")] * 5), (903, []), (None, [1.0] * 5), (7, vectors[7].tolist())]
-    table = top_k.quantise(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    got = {tuple(r) for r in top_k.top_k(table, table.where("id % 20 = 0"), k=9).collect()}
-    whole = np.floor(vectors * 64).astype(int)
-    want = set()
-    for q in range(0, 400, 20):
-        best = sorted((-int(whole[q] @ whole[i]), i) for i in range(400) if i != q)[:9]
-        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
-    assert got == want
+    small = (rng.integers(-3, 4, (400, 5)) / 64 + 1e-4).tolist()
+    even = [[2.0 * (i == j) for j in range(5)] for i in range(5)]
+    large = (rng.integers(-4, 5, (20, 5)) * 1e6 + 0.5).tolist()
+    rows = list(enumerate([*small, *even, [], [0.0] * 5, [1.0], *large, [64.0, 64.0], [2.0, 0.0]])) + [(1000, [4.0] * 5), (1020, []), (1040, [1e6] * 5)]
+    left_out = [(900, None), (901, [1.0, None]), (902, [float("nan")] * 5), (903, [float("inf")]), (None, [1.0] * 5)]
+    table = top_k.quantise(spark.createDataFrame([*rows, *left_out, rows[7]], "vec_id long, embedding array<double>"))
+    assert {tuple(r) for r in top_k.top_k(table, table.where("id % 20 = 0"), k=9).collect()} == _best(rows, 9)
     assert top_k.top_k(table.where("id = 20"), table.where("id = 20")).count() == 0
+    assert top_k.top_k(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_bit_slices_hold_vectors_of_any_size():
+    rng = np.random.default_rng(7)
+    for _ in range(60):
+        low, high = sorted(rng.integers(-(1 << int(rng.integers(1, 50))), 1 << int(rng.integers(1, 50)), 2).tolist())
+        rows, query = rng.integers(low, high + 1, (70, 3)), rng.integers(-9, 10, 3) * 2
+        ids, scores = top_k.BitSlices(np.arange(70), rows).top(-1, query, 5)
+        assert sorted(zip((-scores).tolist(), ids.tolist())) == sorted(zip((-(rows @ query)).tolist(), range(70)))[:5]
