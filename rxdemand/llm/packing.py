@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxdemand.llm.texts import keep, replace_columns, small_batches
-from rxdemand.llm.tokens import text_encoder
+from rxdemand.llm.texts import keep, replace_columns
+from rxdemand.llm.tokens import encoded, text_encoder
 
 
 def fullest(counts: dict[int, int], capacity: int) -> Counter:
@@ -99,9 +99,7 @@ def token_pieces(
     kind = rows.schema["key"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        for batch in small_batches(batches):
-            ids, ends = encoder.encode(batch["text"])
+        for batch, ids, ends in encoded(text_encoder(tokenizer), batches):
             ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             sizes = np.diff(ends)
             pieces = -(-sizes // capacity)

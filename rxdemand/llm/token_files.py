@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import small_batches
-from rxdemand.llm.tokens import text_encoder
+from rxdemand.llm.tokens import encoded, text_encoder
 
 
 def write_token_files(
@@ -41,9 +40,7 @@ def write_token_files(
     kind = rows.schema["key"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        for batch in small_batches(batches):
-            ids, ends = encoder.encode(batch["text"])
+        for batch, ids, ends in encoded(text_encoder(tokenizer), batches):
             if end_id is not None:
                 ids = np.insert(ids, ends[1:], end_id)
                 ends = ends + np.arange(len(ends))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -17,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rxdemand.llm.texts import small_batches
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
 
 WORDS_KEPT = 300_000
@@ -60,6 +63,10 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
         self._ends: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Give up the words kept so far."""
+        self._words, self._ends = {}, {}
+
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -138,3 +145,17 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once a worker."""
     return TextEncoder(path)
+
+
+def encoded(encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Small batches, each with the ids of all its texts and where each text's begin and end.
+
+    Spark uses its Python workers again for other work, so the encoder's words
+    are given up with the last batch.
+    """
+    try:
+        for batch in small_batches(batches):
+            yield batch, *encoder.encode(batch["text"])
+    finally:
+        encoder.forget()
+        pa.default_memory_pool().release_unused()

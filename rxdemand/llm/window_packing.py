@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import keep, small_batches
+from rxdemand.llm.texts import keep
+from rxdemand.llm.tokens import encoded
 from rxdemand.llm.word_tokens import word_tokens
 
 
@@ -155,9 +156,8 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode and cut, and number the pieces of each length within the partition."""
-        encoder, part, seen = word_tokens(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in small_batches(batches):
-            ids, ends = encoder.encode(batch["text"])
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch, ids, ends in encoded(word_tokens(tokenizer), batches):
             ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             sizes = np.diff(ends)
             pieces = -(-sizes // capacity)

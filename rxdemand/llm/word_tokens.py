@@ -42,6 +42,10 @@ class WordTokens:
             self._lengths[i] = len(token.removesuffix(end))
         self._known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Give up the words kept so far."""
+        self._known = {}
+
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
