@@ -147,6 +147,12 @@ def focused_features(clean: DataFrame, test_fraction: float = 0.2, seed: int = 4
     return out.withColumn("fold", contiguous_folds(clean.select("sale_id")))
 
 
+def canonical(df: DataFrame, key: str = "sale_id") -> DataFrame:
+    """``df`` hash-partitioned and sorted by ``key``, so seeded fits see the same rows in the same places every run."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
 # --------------------------------------------------------------------------- pipelines
 
 
@@ -160,9 +166,9 @@ def _encoders(categorical: Sequence[str]) -> list:
 
 def model_pipeline(name: str, numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = CATEGORICAL,
                    seed: int = 42) -> Pipeline:
-    """An unfitted pipeline: label-coded categoricals plus numeric features into one of the three models."""
+    """An unfitted pipeline: label-coded categoricals, if any, plus numeric features into one of the three models."""
     cols = list(numeric) + [f"{c}_code" for c in categorical]
-    stages = _encoders(categorical) + [VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")]
+    stages = (_encoders(categorical) if categorical else []) + [VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")]
     if name == "linear_regression":
         stages.append(LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal"))
     elif name == "random_forest":

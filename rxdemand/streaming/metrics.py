@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rxdemand.operators import metrics as ME
 from rxdemand.sources.tables import PREDICTION_LOG_SCHEMA
-from rxdemand.streaming.requests import arrivals, first_deliveries
+from rxdemand.streaming.requests import run_arrivals
 
 
 def merged_metrics(partial: DataFrame) -> DataFrame:
@@ -35,14 +35,9 @@ def prediction_metrics_stream(spark: SparkSession, source: str, out: str, run_to
     """Keep partial results per model at ``out``/partial as log files arrive, in any order; returns the metrics so far."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = ME.scored_pairs(first_deliveries(batch, batch_id, out, "log_id", "logged_at"))
+        fresh = ME.scored_pairs(batch)
         partial = fresh.groupBy("model_name").agg(*ME.error_aggregates(), F.avg("actual").alias("_mean"))
         partial.write.mode("overwrite").parquet(f"{out}/partial/batch={batch_id}")
 
-    writer = arrivals(spark, source, PREDICTION_LOG_SCHEMA).writeStream.foreachBatch(write).option(
-        "checkpointLocation", f"{out}/checkpoint"
-    )
-    if not run_to_end:
-        return writer.start()
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return merged_metrics(spark.read.parquet(f"{out}/partial"))
+    query = run_arrivals(spark, source, PREDICTION_LOG_SCHEMA, "log_id", out, write, run_to_end)
+    return merged_metrics(spark.read.parquet(f"{out}/partial")) if run_to_end else query

@@ -1,40 +1,55 @@
 """Streaming request jobs: score point requests and forecast range requests as they arrive.
 
-Requests land as files, which may come late and in any order.  A redelivered
-request equals its first delivery in every column, arrival time included, so
-each batch drops repeats within itself and requests that an earlier batch has
-noted under the same arrival day; no request is dropped for being late.
-Results are written per batch, and a replayed batch overwrites its own output,
-so a restart from the checkpoint neither loses nor repeats rows.
+Requests land as files, which may come late and in any order.  The keys of all
+requests seen so far live in a keyed state store on disk, where a batch looks
+up its own keys only; no request is dropped for being late.  Results are
+written per batch, and a replayed batch overwrites its own output, so a restart
+from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rxdemand.operators import ranges as RG
 from rxdemand.operators import requests as RQ
+from rxdemand.operators.registry import ModelRegistry, addressed, routed_scores
 from rxdemand.sources.tables import DEMAND_REQUESTS_SCHEMA, RANGE_REQUESTS_SCHEMA
 
 
-def arrivals(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the rows in the files that match the glob ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a batch stores what it changed
+}
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, out: str, key: str, arrived: str) -> DataFrame:
-    """The rows of a batch whose key neither it nor an earlier batch has had under the same arrival day.
+def run_arrivals(
+    spark: SparkSession, source: str, schema: T.StructType, key: str, out: str, write: Callable[[DataFrame, int], None], run_to_end: bool
+) -> StreamingQuery:
+    """Pass the first delivery of every ``key`` in the files that match the glob ``source`` to ``write``, a file a batch.
 
-    Keys are noted by batch and day under ``out``/seen, so only the days of
-    this batch are looked up.
+    Progress and keys are kept at ``out``/checkpoint.  With ``run_to_end`` the
+    call returns when all files there are have been handled.
     """
-    rows = batch.dropDuplicates([key]).withColumn("day", F.to_date(arrived))
-    rows.select(key, "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/seen/batch={batch_id}")
-    seen = batch.sparkSession.read.schema(f"{key} bigint, batch bigint, day date").parquet(f"{out}/seen")
-    return rows.join(seen.where(F.col("batch") < batch_id), [key, "day"], "left_anti").drop("day")
+    first = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source).dropDuplicates([key])
+    writer = first.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
+        query = (writer.trigger(availableNow=True) if run_to_end else writer).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    if run_to_end:
+        query.awaitTermination()
+    return query
 
 
 def score_request_stream(spark: SparkSession, source: str, out: str, as_of: dt.date, run_to_end: bool = True):
@@ -45,21 +60,28 @@ def score_request_stream(spark: SparkSession, source: str, out: str, as_of: dt.d
     streaming query is returned.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, out, "request_id", "received_at")
-        RQ.score_points(RQ.normalize(fresh, as_of)).write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
+        RQ.score_points(RQ.normalize(batch, as_of)).write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
 
-    writer = arrivals(spark, source, DEMAND_REQUESTS_SCHEMA).writeStream.foreachBatch(write).option(
-        "checkpointLocation", f"{out}/checkpoint"
-    )
-    if not run_to_end:
-        return writer.start()
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return read_batches(spark, f"{out}/results")
+    query = run_arrivals(spark, source, DEMAND_REQUESTS_SCHEMA, "request_id", out, write, run_to_end)
+    return read_batches(spark, f"{out}/results") if run_to_end else query
+
+
+def score_routed_stream(
+    spark: SparkSession, source: str, out: str, as_of: dt.date, routes: DataFrame, registry: ModelRegistry, run_to_end: bool = True
+):
+    """Score point requests continuously, each with the model version that ``routes`` names for it, appending to ``out``/results."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = addressed(batch, routes, as_of).persist()
+        routed_scores(rows, registry).write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
+        rows.unpersist()
+
+    query = run_arrivals(spark, source, DEMAND_REQUESTS_SCHEMA, "request_id", out, write, run_to_end)
+    return read_batches(spark, f"{out}/results") if run_to_end else query
 
 
 def _write_range_batch(out: str, as_of: dt.date):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, batch_id, out, "request_id", "received_at").persist()
+        batch = batch.persist()
         err = RG.strict_errors(batch, as_of)
         checked = batch.withColumn("_error", err)
         valid = checked.filter(F.col("_error").isNull()).drop("_error")
@@ -74,14 +96,8 @@ def _write_range_batch(out: str, as_of: dt.date):
 
 def forecast_range_stream(spark: SparkSession, source: str, out: str, as_of: dt.date, run_to_end: bool = True):
     """Validate and forecast range requests continuously: daily rows to results, rejections to a side table."""
-    stream = arrivals(spark, source, RANGE_REQUESTS_SCHEMA)
-    writer = stream.writeStream.foreachBatch(_write_range_batch(out, as_of)).option(
-        "checkpointLocation", f"{out}/checkpoint"
-    )
-    if not run_to_end:
-        return writer.start()
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return read_batches(spark, f"{out}/results")
+    query = run_arrivals(spark, source, RANGE_REQUESTS_SCHEMA, "request_id", out, _write_range_batch(out, as_of), run_to_end)
+    return read_batches(spark, f"{out}/results") if run_to_end else query
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Streams resumed from their checkpoint must end with exactly the batch result."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rxdemand.operators.registry import ModelRegistry
 from rxdemand.plans import requests as batch_jobs
 from rxdemand.plans.common import DEFAULT_AS_OF, table
+from rxdemand.sources.tables import DEMAND_REQUESTS_SCHEMA, SALES_SCHEMA
 from rxdemand.streaming.metrics import prediction_metrics_stream
-from rxdemand.streaming.requests import forecast_range_stream, score_request_stream
+from rxdemand.streaming.requests import forecast_range_stream, run_arrivals, score_request_stream, score_routed_stream
 from tests.conftest import scale_dirs
 
 
@@ -73,3 +76,59 @@ def test_metrics_stream_resumes_to_the_batch_result(spark, data_root, tmp_path):
         assert got[k][1] == exp[k][1]
         for a, b in zip(got[k][2:], exp[k][2:]):
             assert abs(a - b) <= 1e-4 + 1e-9 * abs(b)
+
+
+def _sent(spark, requests, landing):
+    """Deliver groups of made-up requests as files of their own."""
+    for n, rows in enumerate(requests):
+        given = spark.createDataFrame(rows, "request_id long, Pharmacy_Name string, Drug_ID string, Price_Per_Unit string, available_stock string")
+        columns = {c.name: F.lit(None).cast(c.dataType).alias(c.name) for c in DEMAND_REQUESTS_SCHEMA.fields if c.name not in given.columns}
+        given.select(*[columns.get(c, c) for c in DEMAND_REQUESTS_SCHEMA.names]).coalesce(1).write.mode("append").parquet(f"{landing}/part-{n}")
+
+
+def test_routed_requests_reach_their_own_version(spark, tmp_path, monkeypatch):
+    """Units are ten times the price in 2023 and twenty times in 2024; requests come in any order, again and across restarts."""
+    day = lambda year, i: dt.date(year, 1 + i % 12, 1 + i % 28)
+    history = [(i, day(year, i), float(i % 9 + 1), (year - 2022) * 10.0 * (i % 9 + 1)) for year in (2023, 2024) for i in range(year, year + 300)]
+    sold = spark.createDataFrame(history, "sale_id long, Date date, Price_Per_Unit double, units_sold double")
+    absent = {c.name: F.lit(None).cast(c.dataType) for c in SALES_SCHEMA.fields if c.name not in sold.columns}
+    sold = sold.withColumns(absent)
+    old, never = dt.date(2023, 12, 31), dt.date(2020, 1, 1)
+    routes = spark.createDataFrame(
+        [(1, " Linear_Regression ", old), (2, "random_forest", old), (3, "linear_regression", never), (4, "rule_based", None),
+         (5, "linear_regression", None), (6, None, old), (7, "gradient_boosting", old), (9, "linear_regression", old), (10, "linear_regression", old)],
+        "request_id long, model_name string, trained_through date")
+    request = lambda i, pharmacy="P": (i, pharmacy, "D", "5", "200")
+    files = [[request(9), request(2), request(1)], [request(i) for i in (1, 3, 4, 5, 6)], [request(7), request(8), request(2), request(10, " ")]]
+    fits = []
+    train = ModelRegistry._train
+    monkeypatch.setattr(ModelRegistry, "_train", lambda self, *version: fits.append(version[:2]) or train(self, *version))
+
+    def run(order, name, later=True):
+        landing, out = str(tmp_path / name / "landing"), str(tmp_path / name / "out")
+        score = lambda table: score_routed_stream(spark, f"{landing}/part-*", out, DEFAULT_AS_OF, routes, ModelRegistry(table, f"{out}/models"))
+        _sent(spark, order[:2], landing)
+        score(sold if later else sold.where("Date < '2024-01-01'"))
+        _sent(spark, [[], [], *order[2:]], landing)
+        return sorted(map(tuple, score(sold).collect()))
+
+    got = run(files, "first")
+    assert sorted(fits) == [("linear_regression", never), ("linear_regression", old), ("random_forest", old)]
+    status = {r[0]: r[1:4] for r in got}
+    version = lambda name: ("model", name, old)
+    assert status == {1: version("linear_regression"), 2: version("random_forest"), 9: version("linear_regression"),
+                      **{i: ("fallback", None, None) for i in (3, 4, 5, 6, 7, 8)}, 10: ("rejected", None, None)} and len(got) == 10
+    units = {r[0]: r[4] for r in got}
+    assert units[1] == units[9] == 50 and abs(units[2] - 50) <= 5 and units[10] is None
+    assert {units[i] for i in (3, 4, 5, 6, 7, 8)} == {160}  # 100, and 20 each for low stock, a low price and Kigali
+    assert run(files[::-1], "second", later=False) == got
+
+
+def test_a_batch_looks_up_its_own_keys_only(spark, tmp_path):
+    """Late in a stream a batch reads as many rows as early on, and still knows every key."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _sent(spark, [[(i * 10 + k, "P", "D", "5", "200") for k in range(10)] + [(0, "P", "D", "5", "200")] for i in range(12)], landing)
+    query = run_arrivals(spark, f"{landing}/part-*", DEMAND_REQUESTS_SCHEMA, "request_id", out, lambda batch, i: None, run_to_end=True)
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert {p["numInputRows"] for p in progress} == {11}
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in progress) == 120
