@@ -98,7 +98,7 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def packed_windows(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training windows of 2,048 tokens."""
     pieces = window_packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
-    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def infilling_examples(spark: SparkSession, root: str) -> DataFrame:

@@ -112,6 +112,19 @@ class Layout:
         return row, begin - offset[row], end - begin, sequence, begin - np.where(inside[row], self.cuts[part], 0)
 
 
+def binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column whose rows are ``lengths`` numbers each of ``values``."""
+    offsets = np.concatenate(([0], np.cumsum(lengths * values.itemsize))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def numbers(rows: pa.Array, kind: str) -> np.ndarray:
+    """All numbers in the rows of a binary column."""
+    _, offsets, data = rows.buffers()
+    ends = np.frombuffer(offsets, np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind) if len(rows) else np.zeros(0, kind)
+
+
 def best_fit(counts: dict[int, int], capacity: int) -> Layout:
     """Place ``counts[length]`` pieces of each length, the longest first, where they fit most tightly."""
     rooms, runs, windows = OpenWindows(capacity), [], 0
@@ -144,15 +157,16 @@ def pack_documents(
     """Pack the token ids of whole texts, each ended by ``end_id``, into sequences of at most ``capacity``.
 
     Returns a row for every piece: (key, start, length, doc_tokens, sequence_id,
-    offset, ids), where ``start`` counts the document's ids before the piece and
-    pieces lie side by side from offset 0.  Null texts count as empty: the end
+    offset, ids), where ``start`` counts the document's ids before the piece,
+    pieces lie side by side from offset 0, and ``ids`` is binary: little-endian
+    unsigned 32-bit numbers.  Null texts count as empty: the end
     id alone.  Every row is a document of its own, also with a null or repeated
     key; other columns are left out.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    piece = f"key {kind}, start bigint, length bigint, doc_tokens bigint, ids array<int>"
+    piece = f"key {kind}, start bigint, length bigint, doc_tokens bigint, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode and cut, and number the pieces of each length within the partition."""
@@ -168,9 +182,8 @@ def pack_documents(
             number = np.empty(len(row), np.int64)
             number[order] = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
             seen += counts
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch["key"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(sizes[row]), lists,
+                [batch["key"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(sizes[row]), binary(ids.astype("<u4"), length),
                  pa.array(np.full(len(row), part, np.int32)), pa.array(number)],
                 ["key", "start", "length", "doc_tokens", "ids", "part", "number"],
             )
@@ -186,8 +199,7 @@ def pack_documents(
             length = batch["length"].to_numpy()
             window, offset = layout.value.place(length, batch["number"].to_numpy())
             row, skipped, length, sequence, offset = layout.value.cut(window, offset, length)
-            # Parts follow the order of the ids, so only the borders of the lists change.
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), batch["ids"].flatten())
+            ids = binary(numbers(batch["ids"], "<u4"), length)  # parts follow the order of the ids, so only their borders change
             start = batch["start"].to_numpy()[row] + skipped
             taken = [batch[name].take(pa.array(row)) for name in ("key", "doc_tokens")]
             yield pa.RecordBatch.from_arrays(
@@ -196,5 +208,5 @@ def pack_documents(
             )
 
     numbered = stored.join(before, ["part", "length"]).withColumn("number", F.col("before") + F.col("number"))
-    result = f"key {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
+    result = f"key {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
     return numbered.select("key", "start", "length", "doc_tokens", "ids", "number").mapInArrow(lay, result).withColumnRenamed("key", key)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from tests.llm.test_tokens import _path, _texts
 
 def test_word_tokens_equal_the_library():
     library, own = Tokenizer.from_file(_path("word_bpe_49k.json")), WordTokens(_path("word_bpe_49k.json"))
-    texts = [*_texts(), "end.\nStart \x1c x\x0by", "<|endoftext|>a", "</w> a</w>b"]
+    texts = [*_texts(), "end.\nStart \x1c x\x0by", "<|endoftext|>a", "</w> a</w>b", "It's. 's. a.'s b.. 't ?! e.g. ÀÉ.\n ŸİŉK Ω. x.y, 3. é."]
     for part in (texts, texts[:1000]):
         ids, ends = own.encode(pa.array(part, pa.string()))
         assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in part]
@@ -67,6 +68,7 @@ def test_documents_survive_packing(spark):
     texts = [*_texts(300), "the end", "the end"]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, start int").repartition(3)
     rows = pack_documents(docs, _path("word_bpe_49k.json"), end_id=1, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
+    rows["ids"] = [np.frombuffer(ids, "<u4").tolist() for ids in rows.ids]
     assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all() and (rows.ids.map(len) == rows.length).all()
     sizes = rows.groupby("sequence_id").length.sum()
     padding = sum(64 - n for n in sizes if n & (n - 1))
