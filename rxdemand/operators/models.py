@@ -26,7 +26,7 @@ from rxdemand.operators import cleaning as C
 from rxdemand.operators import features as FE
 from rxdemand.operators import series as SE
 from rxdemand.operators.kernel import RandomFourierFeatures
-from rxdemand.operators.stats import exact_quantiles, literal, ordered_positions, shared_dir
+from rxdemand.operators.stats import exact_quantiles, join_groups, literal, ordered_positions, shared_dir
 
 LABEL = "units_sold"
 CORE = ["Season_Numeric", "Price_Per_Unit", "available_stock", "Effectiveness_Rating", "Promotion",
@@ -122,7 +122,7 @@ def with_target_means(table: DataFrame, training: Column) -> DataFrame:
     overall = F.coalesce(mean(F.lit(total["s"] or 0.0), F.lit(total["n"])), F.lit(0.0))
     for name, keys in TARGET_MEANS.items():
         sums = rows.groupBy(*keys).agg(F.sum(LABEL).alias("_s"), F.count(LABEL).alias("_n"))
-        joined = table.drop(name).join(sums, keys, "left")
+        joined = join_groups(table.drop(name), sums.withColumn("_rows", F.col("_n")), keys, "_rows")
         table = joined.withColumn(name, F.coalesce(mean(F.col("_s"), F.col("_n")), overall)).drop("_s", "_n")
     return table
 

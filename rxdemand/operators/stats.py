@@ -14,6 +14,8 @@ group) run, so it is small whatever the data size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +100,23 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _positions(df, list(keys), list(order))[0]
 
 
+def join_groups(table: DataFrame, groups: DataFrame, keys: Sequence[str], rows: str = "_n", small: int = 100_000) -> DataFrame:
+    """Left join of ``table`` with one row a group, where any group may hold a large part of the table.
+
+    Up to ``small`` groups are broadcast.  Of more, the largest by ``rows`` are,
+    and only the rows of the others, each a tiny part of the table, are shuffled.
+    """
+    keys = list(keys)
+    shared_dir(table.sparkSession)
+    groups = groups.checkpoint(eager=True)
+    if groups.count() <= small:
+        return table.join(F.broadcast(groups.drop(rows)), keys, "left")
+    largest = F.broadcast(groups.orderBy(F.desc(rows), *keys).limit(small).drop(rows))
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    others = table.where(known).join(largest.select(*keys), keys, "left_anti").join(groups.drop(rows), keys, "left")
+    return table.join(largest, keys).unionByName(others).unionByName(table.where(~known), allowMissingColumns=True)
+
+
 def weighted_positions(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> tuple[DataFrame, DataFrame]:
     """Cumulative weights of distinct values within each group, in value order.
 
