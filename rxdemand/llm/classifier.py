@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import replace_columns, utf8
+from rxdemand.llm.texts import each_utf8, replace_columns
 
 BITS = 18
 RUNS = (2, 3, 4, 6)
@@ -106,7 +106,7 @@ def train(
 
     @F.arrow_udf("array<int>")
     def slots(texts: pa.Array) -> pa.Array:
-        return pa.array([ngrams(t) for t in utf8(texts)], pa.list_(pa.int32()))
+        return pa.array([ngrams(t) for t in each_utf8(texts)], pa.list_(pa.int32()))
 
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known.select("key", "label"), "key")
     table = sample.select("key", "label", slots("text").alias("slots")).toArrow().sort_by("key")
@@ -132,7 +132,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", steepness: float =
     def probability(texts: pa.Array) -> pa.Array:
         ratios, weights, bias = shared.value
         margins = np.empty(len(texts))
-        for i, doc in enumerate(utf8(texts)):
+        for i, doc in enumerate(each_utf8(texts)):
             slots = ngrams(doc)
             scale = np.linalg.norm(ratios[slots])
             margins[i] = bias + (weights[slots].sum() / scale if scale > 0 else 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rxdemand.llm.perfect_hash import PerfectHash
 from rxdemand.llm.storage import make_folder, read_file, write_file
-from rxdemand.llm.texts import ASCII_SPACE, keep, replace_columns, small_batches, utf8
+from rxdemand.llm.texts import ASCII_SPACE, keep, parts, replace_columns, small_batches, utf8
 from rxdemand.session import run_dir
 
 SHARD_KEYS = 500_000
@@ -116,8 +116,7 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, text: str = "text", m
                 drop[rows] = (at >= 0) & (prints[at] == hashes[rows, 1]) & (counts[at] >= min_docs)
         return drop
 
-    @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
-    def clean(texts: pa.Array) -> pa.Array:
+    def clean_part(texts: pa.Array) -> pa.Array:
         split = [doc.split(b"\n") for doc in utf8(texts)]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         drop = is_frequent(_hashes([line for lines in split for line in lines]))
@@ -129,6 +128,10 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, text: str = "text", m
         ]
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(sizes), pa.array(dropped)], ["text", "n_lines", "n_dropped"])
 
+    @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([clean_part(part) for part in parts(texts)])
+
     result = docs.withColumn("_cleaned", clean(F.col(text)))
     c = F.col("_cleaned")
     return replace_columns(result, {text: c["text"], "n_lines": c["n_lines"], "n_dropped": c["n_dropped"]}).drop("_cleaned")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rxdemand.llm.components import components
 from rxdemand.llm.perfect_hash import mix
-from rxdemand.llm.texts import keep, replace_columns, utf8
+from rxdemand.llm.texts import each_utf8, keep, parts, replace_columns, utf8
 
 BLOCK_SHINGLES = 500_000
 # A block of a crowded band has about 512 texts, or fewer long ones: each counts 1, and 1 more for every 8 KiB.
@@ -141,7 +141,7 @@ def near_duplicates(
 
     @F.arrow_udf("array<bigint>")
     def bands_of(texts: pa.Array) -> pa.Array:
-        keys = band_keys(utf8(texts), words, bands, rows)
+        keys = np.concatenate([band_keys(utf8(part), words, bands, rows) for part in parts(texts)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * bands, pa.int32()), pa.array(keys.ravel()))
 
     source = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -161,7 +161,7 @@ def near_duplicates(
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         seen: dict[bytes, tuple] = {}
         result = []
-        for a, b in zip(utf8(left), utf8(right)):
+        for a, b in zip(each_utf8(left), each_utf8(right)):
             if a not in seen:  # neighbouring pairs share their first text
                 seen = {a: shingles(a, words)}
             result.append(probability_jaccard(seen[a], shingles(b, words)))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxdemand.llm.texts import ASCII_SPACE, keep, replace_columns, small_batches, utf8
+from rxdemand.llm.texts import ASCII_SPACE, each_utf8, keep, replace_columns, small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -222,7 +222,7 @@ def judge(docs: DataFrame, references: References, limits: Limits = Limits(), te
     def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
         widespread = [(references, _index(references.words))] if len(references.classes) else []
         rows = []
-        for doc, name in zip(utf8(texts), langs.to_pylist()):
+        for doc, name in zip(each_utf8(texts), langs.to_pylist()):
             own = references.rare.get(name)
             usual = widespread + [(own, _index(own.words))] if own else widespread
             words = doc.split()

@@ -22,6 +22,20 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def parts(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes; an empty column is one run."""
+    rows = max(1, len(texts) * size // max(texts.nbytes, 1))
+    for start in range(0, max(len(texts), 1), rows):
+        yield texts.slice(start, rows)
+        pa.default_memory_pool().release_unused()
+
+
+def each_utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts one by one as ``utf8`` has them, with a few megabytes of them in Python's hands at a time."""
+    for part in parts(texts):
+        yield from utf8(part)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text, so that a task's memory doesn't follow its input's rows."""
     for batch in batches:
