@@ -20,7 +20,8 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}
 
 
 def trimmed(c: Column | str) -> Column:
-    return F.trim(col(c))
+    """The text without white space at either end."""
+    return F.btrim(col(c), F.lit(" \t\n\r\f\v"))
 
 
 def blank(c: Column | str) -> Column:

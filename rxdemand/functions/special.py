@@ -2,7 +2,8 @@
 
 The F distribution's upper tail is the regularised incomplete beta function
 I_x(a, b) with x = d2 / (d2 + d1 F), a = d2 / 2 and b = d1 / 2, evaluated
-with the continued-fraction expansion and the modified Lentz method.
+with the continued-fraction expansion and the modified Lentz method.  With
+very many rows d1 F follows the chi-squared distribution, whose tail is used.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pandas as pd
 
 _EPS = 1e-15
 _TINY = 1e-300
+_MANY = 1e7  # from here on the chi-squared tail differs by less than 1e-6
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -37,8 +39,28 @@ def _beta_cf(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge at a={a}, b={b}, x={x}")
+
+
+def upper_gamma(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma function Q(a, x) for a > 0 and x >= 0."""
+    if x <= 0.0:
+        return 1.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        n = a
+        while term > total * _EPS:
+            n += 1.0
+            term *= x / n
+            total += term
+        return 1.0 - front * total
+    # From the far end of the continued fraction, where it no longer matters.
+    fraction = 0.0
+    for n in range(200 + 10 * math.isqrt(int(a) + 1), 0, -1):
+        fraction = n * (n - a) / (x + 2 * n + 1 - a - fraction)
+    return front / (x + 1 - a - fraction)
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -61,6 +83,8 @@ def f_upper_tail(f: float, d1: float, d2: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
+    if d2 > _MANY:
+        return upper_gamma(d1 / 2.0, d1 * f / 2.0)
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 

@@ -241,7 +241,8 @@ def proxy_features(requests: DataFrame) -> DataFrame:
     Identifiers are stable hash codes; numeric fields are parsed (anything
     unparsable or non-finite is 0); calendar and shelf-life features come
     from the request dates (0 when a date does not parse); history features
-    are fixed fractions of stock, and the mean drug price is the price.
+    are fixed fractions of stock, and the mean drug price is the price, 30 when
+    absent.
     """
     num = lambda c, d=0.0: P.number_or_default(c, d, 0.0)
     d = P.parse_iso_date("Date")
@@ -260,7 +261,7 @@ def proxy_features(requests: DataFrame) -> DataFrame:
         cols[name] = stock * F.lit(factor)
     cols["Outbreak_Effectiveness"] = num("Disease_Outbreak") * num("Effectiveness_Rating")
     cols["Price_Position"] = F.lit(1.0)
-    cols["Avg_Drug_Price"] = price
+    cols["Price_Per_Unit"] = cols["Avg_Drug_Price"] = price
     cols["Promotion_Holiday"] = num("Promotion") * num("Holiday_Week")
     return requests.select("request_id", *[cols[c].cast("double").alias(c) for c in PROXY_FEATURES])
 

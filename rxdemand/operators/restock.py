@@ -204,7 +204,8 @@ def restock_alerts(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
     last units sold times the training multiplier of each day's season,
     summed day by day in calendar order; restock covers 1.2 times demand.
     The days depend only on the parameters, so the per-day multipliers are
-    an array expression per row rather than an exploded row per day.
+    an array expression per row rather than an exploded row per day.  The
+    column ``exact_cover`` holds the days of stock before rounding.
     """
     keys = ["Pharmacy_Name", "Drug_ID"]
     rows = sales.na.drop(subset=["units_sold", "Pharmacy_Name", "Drug_ID", "Date"])
@@ -227,16 +228,16 @@ def restock_alerts(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
             .cast("bigint")
             .alias("recommended_restock"),
             band(F.col("_cover"), (7, 14, 21), ALERT_BANDS, inclusive=False).alias("urgency"),
+            F.col("_cover").alias("exact_cover"),
         )
     )
 
 
 def order_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts by urgency rank (CRITICAL first), then by days of stock ascending."""
+    """Alerts by urgency rank (CRITICAL first), then by exact days of stock ascending, which are left out."""
     return alerts.orderBy(
-        band_rank(F.col("urgency"), ALERT_BANDS), F.col("days_of_stock_remaining").asc_nulls_last(),
-        "Pharmacy_Name", "Drug_ID",
-    )
+        band_rank(F.col("urgency"), ALERT_BANDS), F.col("exact_cover").asc_nulls_last(), "Pharmacy_Name", "Drug_ID",
+    ).drop("exact_cover")
 
 
 _COMPLETE = "COLUMNS(*) IS NOT NULL"

@@ -69,7 +69,7 @@ def expiring_stock(spark: SparkSession, root: str) -> DataFrame:
 def run_restock_alerts(spark: SparkSession, sales_df: DataFrame, out: str, as_of: dt.date, days: int = 30) -> DataFrame:
     alerts = stored(spark, R.restock_alerts(sales_df, as_of, days), f"{out}/alerts")
     write_report(R.order_alerts(alerts), f"{out}/report")
-    return alerts
+    return alerts.drop("exact_cover")
 
 
 def restock_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Hand-worked cases of the request rules, on small rows built here (all values are made up)."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
+from rxdemand.functions.special import f_upper_tail, upper_gamma
 from rxdemand.operators import metrics as ME
 from rxdemand.operators import ranges as RG
 from rxdemand.operators import requests as RQ
+from rxdemand.operators import restock as RS
 from rxdemand.sources.tables import DEMAND_REQUESTS_SCHEMA, RANGE_REQUESTS_SCHEMA
 
 AS_OF = dt.date(2024, 1, 1)
@@ -121,3 +124,31 @@ def test_upper_median(spark):
     df = spark.createDataFrame([(1, float(x)) for x in [4, 2, 1, 3]] + [(2, 5.0)], "batch_id long, prediction double")
     got = {r["batch_id"]: r["median_upper"] for r in ME.upper_median(df, ["batch_id"], "prediction").collect()}
     assert got == {1: 3.0, 2: 5.0}
+
+
+def test_white_space_around_numbers(spark):
+    row = RQ.coerce_numbers(_points(spark, [{"available_stock": "\t7", "Price_Per_Unit": " 2.5\r\n", "Promotion": "\t"}])).first()
+    assert (row["available_stock"], row["Price_Per_Unit"], row["Promotion"], row["Competitor_Count"]) == (7, 2.5, 0, 3)
+
+
+def test_proxy_features_without_history(spark):
+    """An absent price is 30 wherever it counts; history is a share of the stock."""
+    row = RQ.proxy_features(_points(spark, [{"available_stock": "200", "Date": "2024-03-02"}])).first()
+    assert (row["Price_Per_Unit"], row["Avg_Drug_Price"], row["Price_Position"]) == (30, 30, 1)
+    assert [row[c] for c in ("Avg_Drug_Sales", "Prev_Day_Sales", "Avg_Pharmacy_Sales", "Prev_Week_Sales", "Rolling_7day_Mean")] == [20, 10, 30, 60, 16]
+    assert (row["Month"], row["DayOfWeek"], row["IsWeekend"]) == (3, 5, 1)
+
+
+def test_alerts_are_ordered_by_exact_cover(spark):
+    """Two drugs whose days of stock round to the same tenth: the scarcer one comes first, whatever its name."""
+    rows = [("P", drug, dt.date(2024, 6, 1), 30.0, stock, i) for i, (drug, stock) in enumerate([("a", 63.1), ("b", 62.9), ("c", 9000.0), ("d", 1.0)])]
+    sales = spark.createDataFrame(rows, "Pharmacy_Name string, Drug_ID string, Date date, units_sold double, available_stock double, sale_id long")
+    alerts = RS.order_alerts(RS.restock_alerts(sales.withColumns({"ATC_Code": F.lit("x"), "Province": F.lit("Kigali")}), dt.date(2025, 1, 1)))
+    assert [(r["Drug_ID"], r["days_of_stock_remaining"]) for r in alerts.collect()] == [("d", 0.0), ("b", 2.1), ("a", 2.1), ("c", 300.0)]
+
+
+def test_p_values_of_huge_tables():
+    assert abs(upper_gamma(1, 2.5) - math.exp(-2.5)) < 1e-12 and abs(upper_gamma(0.5, 4) - math.erfc(2)) < 1e-12
+    for levels in (1, 4, 30):
+        for f in (0.5, 1.0, 1.7, 3.0):
+            assert abs(f_upper_tail(f, levels, 9.9e6) - f_upper_tail(f, levels, 1e11)) < 1e-6
