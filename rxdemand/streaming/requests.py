@@ -34,7 +34,8 @@ def run_arrivals(
 ) -> StreamingQuery:
     """Pass the first delivery of every ``key`` in the files that match the glob ``source`` to ``write``, a file a batch.
 
-    Progress and keys are kept at ``out``/checkpoint.  With ``run_to_end`` the
+    ``write`` must read the whole batch, or its keys are not noted.  Progress
+    and keys are kept at ``out``/checkpoint.  With ``run_to_end`` the
     call returns when all files there are have been handled.
     """
     first = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source).dropDuplicates([key])

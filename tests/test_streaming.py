@@ -128,7 +128,7 @@ def test_a_batch_looks_up_its_own_keys_only(spark, tmp_path):
     """Late in a stream a batch reads as many rows as early on, and still knows every key."""
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _sent(spark, [[(i * 10 + k, "P", "D", "5", "200") for k in range(10)] + [(0, "P", "D", "5", "200")] for i in range(12)], landing)
-    query = run_arrivals(spark, f"{landing}/part-*", DEMAND_REQUESTS_SCHEMA, "request_id", out, lambda batch, i: None, run_to_end=True)
+    query = run_arrivals(spark, f"{landing}/part-*", DEMAND_REQUESTS_SCHEMA, "request_id", out, lambda batch, i: batch.foreach(lambda row: None), run_to_end=True)
     progress = [p for p in query.recentProgress if p["numInputRows"]]
     assert {p["numInputRows"] for p in progress} == {11}
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in progress) == 120
