@@ -21,7 +21,7 @@ from rxdemand.llm.texts import keep
 
 INDEX = "page_id string, url string, file string, offset bigint, length bigint, payload_digest string, record_type string"
 RECORD = "page_id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
-READ_BYTES, GAP_BYTES, BLOCK_BYTES = 8 << 20, 64 << 10, 64 << 20
+READ_BYTES, GAP_BYTES, BLOCK_BYTES = 8 << 20, 64 << 10, 16 << 20
 PREFIX = "urn:page:"
 
 
@@ -106,8 +106,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read the records that the given index rows name.
 
-    Rows are grouped by stretches of a file and read in order; ranges less than
-    64 KiB apart share a request of up to 8 MiB.  Revisits have a null payload.
+    Rows are grouped by stretches of a file and read in order, with a task for
+    every 16 MiB of records; ranges less than 64 KiB apart share a request of up
+    to 8 MiB.  Revisits have a null payload, and an empty index gives no rows.
     """
 
     def fetch(path: str, ranges: list[tuple[int, int]], system) -> list[tuple]:
@@ -133,5 +134,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 rows = fetch(f"{inner}/{file}", ranges, system)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    stretches = index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / BLOCK_BYTES))
+    # The index is far smaller than what it names, so its own size would leave all reading to a task or two.
+    tasks = index.agg(F.ceil(F.sum("length") / BLOCK_BYTES)).first()[0] or 1
+    stretches = index.select("file", "offset", "length").repartition(tasks, "file", F.floor(F.col("offset") / BLOCK_BYTES))
     return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)

@@ -88,6 +88,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == want
     assert all(r["payload"] == data[int(r["page_id"])] for r in rows if r["record_type"] == "response")
     assert warc.read_records(index.where("page_id = '3'"), str(tmp_path / "warc")).count() == 1
+    assert warc.read_records(index.limit(0), str(tmp_path / "warc")).count() == 0
+
+
+def test_reading_tasks_follow_the_archives_bytes(spark, tmp_path, monkeypatch):
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 512), 20) html").repartition(6)
+    index = warc.write_archives(pages, str(tmp_path), "2025-01-01T00:00:00Z")
+    total = index.agg({"length": "sum"}).first()[0]
+    for size in (total, total // 12):
+        monkeypatch.setattr(warc, "BLOCK_BYTES", size)
+        rows = warc.read_records(index, str(tmp_path))
+        assert rows.rdd.getNumPartitions() == -(-total // size) and rows.select("page_id").distinct().count() == 300
 
 
 def _best(rows, k, factor=64):
