@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from rxdemand.llm.components import components
 from rxdemand.llm.perfect_hash import mix
-from rxdemand.llm.texts import each_utf8, keep, parts, replace_columns, utf8
+from rxdemand.llm.texts import each_utf8, keep, parts, utf8
+from rxdemand.operators.stats import join_groups
 
 BLOCK_SHINGLES = 500_000
 # A block of a crowded band has about 512 texts, or fewer long ones: each counts 1, and 1 more for every 8 KiB.
@@ -147,7 +148,7 @@ def near_duplicates(
     source = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     load = (1 + F.octet_length("text") / 8192).alias("load")
     signed = keep(spark, source.select("id", F.md5("text").alias("digest"), load, bands_of("text").alias("bands")), "signatures")
-    distinct = signed.where("id is not null").groupBy("digest").agg(*[F.min(c).alias(n) for c, n in (("id", "first"), ("bands", "bands"), ("load", "load"))])
+    distinct = signed.where("id is not null").groupBy("digest").agg(*[F.min(c).alias(n) for c, n in (("id", "first"), ("bands", "bands"), ("load", "load"))], F.count("*").alias("copies"))
     entries = distinct.where("size(bands) > 0").select("first", "load", F.explode("bands").alias("band"))
     ends = entries.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("size")).where("low < high")
     shared = keep(spark, entries.join(ends, "band"), "shared-bands")
@@ -201,8 +202,8 @@ def near_duplicates(
     meetings = dealt.groupBy("band", F.least("block", "partner").alias("lower"), F.greatest("block", "partner").alias("upper"))
     joined = components(meetings.applyInArrow(compare_blocks, f"a {kind}, b {kind}"))
 
-    copies = signed.where("id is not null").join(distinct.select("digest", "first"), "digest").select("first", "id")
-    placed = copies.join(named, "first", "left").select("id", F.coalesce("class_id", "first").alias("class"))
-    placed = placed.join(joined.withColumnRenamed("id", "class"), "class", "left")
-    result = placed.select(F.col("id").alias(key), F.coalesce("class_id", "class").alias("class_id"))
+    # Every distinct text's class, and from it every row's: a text may have any number of copies.
+    placed = distinct.select("digest", "first", "copies").join(named, "first", "left").withColumn("class", F.coalesce("class_id", "first")).drop("class_id")
+    placed = placed.join(joined.withColumnRenamed("id", "class"), "class", "left").select("digest", F.coalesce("class_id", "class").alias("class_id"), "copies")
+    result = join_groups(signed.where("id is not null").select("id", "digest"), placed, ["digest"], "copies").select(F.col("id").alias(key), "class_id")
     return result.union(signed.where("id is null").select("id", "id"))
