@@ -16,10 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rxdemand.llm.texts import keep, replace_columns
 from rxdemand.llm.tokens import encoded, text_encoder
@@ -124,22 +122,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Pieces of a sequence lie side by side from offset 0; sequence ids count
     from 0.  All columns and repeated rows stay; an empty table stays empty.
     """
-    schema = T.StructType([*pieces.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_rank", T.LongType())])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the pieces of each length within a partition."""
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            lengths = batch["length"].to_numpy()
-            order, counts = np.argsort(lengths, kind="stable"), np.bincount(lengths, minlength=capacity + 1)
-            rank = np.empty(len(lengths), np.int64)
-            rank[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
-            seen += counts
-            columns = [*batch.columns, pa.array(np.full(len(rank), part, np.int32)), pa.array(rank)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "_part", "_rank"])
-
     spark = pieces.sparkSession
-    stored = keep(spark, pieces.mapInArrow(number, schema), "pieces")
+    stored = keep(spark, pieces.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "pieces")
     counts = stored.groupBy("_part", "length").agg(F.count("*").alias("n"))
     before = counts.select("_part", "length", F.expr("sum(n) over (partition by length order by _part) - n").alias("_before"))
     plan = spark.sparkContext.broadcast(
@@ -151,7 +135,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         sequence, offset = plan.value.place(lengths.to_numpy(), numbers.to_numpy())
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
-    placed = stored.join(before, ["_part", "length"]).withColumn("_place", place("length", F.col("_before") + F.col("_rank")))
+    # Spark numbers the pieces of each length within a part: a second Python step beside the encoder would double a task's workers.
+    rank = F.row_number().over(Window.partitionBy("_part", "length").orderBy("_row")) - 1
+    ranked = stored.withColumn("_rank", rank).join(before, ["_part", "length"])
+    placed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_rank")))
     result = replace_columns(placed, {n: F.col("_place")[n] for n in ("sequence_id", "offset")})
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     return result.select(*names, "sequence_id", "offset")
