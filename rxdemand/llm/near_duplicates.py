@@ -95,7 +95,10 @@ def band_keys(texts: list[bytes], words: int, bands: int, rows: int) -> np.ndarr
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum over common elements i of 1 / sum_j max(a_j / a_i, b_j / b_i); 1 for equal proportions."""
+    """Sum over common elements i of 1 / sum_j max(a_j / a_i, b_j / b_i); 1 for equal proportions.
+
+    Rounded to 12 digits, so that a pair right at a threshold reaches it in either order.
+    """
     both = np.union1d(a[0], b[0])
     x, y = np.zeros(len(both)), np.zeros(len(both))
     x[np.searchsorted(both, a[0])], y[np.searchsorted(both, b[0])] = a[1], b[1]
@@ -104,7 +107,7 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     order = np.argsort(np.divide(x, y, out=np.full(len(x), np.inf), where=y > 0), kind="stable")
     x, y, common = x[order], y[order], common[order]
     up_to, after = np.cumsum(y), x.sum() - np.cumsum(x)
-    return float((1 / (up_to[common] / y[common] + after[common] / x[common])).sum())
+    return round(float((1 / (up_to[common] / y[common] + after[common] / x[common])).sum()), 12)
 
 
 def missing_links(

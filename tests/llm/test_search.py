@@ -75,6 +75,12 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((first == second).mean() - exact) < 0.02
 
 
+def test_similarity_right_at_the_threshold():
+    for k in range(1, 80):
+        a, b = ((np.arange(start, start + 9 * k, dtype=np.uint64), np.ones(9 * k)) for start in (0, k))
+        assert near_duplicates.probability_jaccard(a, b) == near_duplicates.probability_jaccard(b, a) == 0.8
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, odd = "<p>" + "é" * 200, "a\r\n\r\nb"
     pages = [(5, "http://a/1", long), (3, None, long), (9, "http://a/\n2", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", odd), (6, "u", odd)]
