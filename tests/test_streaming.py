@@ -132,3 +132,11 @@ def test_a_batch_looks_up_its_own_keys_only(spark, tmp_path):
     progress = [p for p in query.recentProgress if p["numInputRows"]]
     assert {p["numInputRows"] for p in progress} == {11}
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in progress) == 120
+
+
+def test_small_deliveries_share_a_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _sent(spark, [[(i, "P", "D", "5", "200"), (0, "P", "D", "5", "200")] for i in range(8)], landing)
+    got = score_request_stream(spark, f"{landing}/part-*", out, DEFAULT_AS_OF)
+    assert sorted(r["request_id"] for r in got.collect()) == list(range(8))
+    assert os.listdir(f"{out}/results") and sum(name.startswith("batch=") for name in os.listdir(f"{out}/results")) == 1
