@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rxdemand.operators import metrics as ME
 from rxdemand.sources.tables import PREDICTION_LOG_SCHEMA
-from rxdemand.streaming.requests import run_arrivals
+from rxdemand.streaming.requests import BATCH, run_arrivals
 
 
 def merged_metrics(partial: DataFrame) -> DataFrame:
@@ -39,5 +39,5 @@ def prediction_metrics_stream(spark: SparkSession, source: str, out: str, run_to
         partial = fresh.groupBy("model_name").agg(*ME.error_aggregates(), F.avg("actual").alias("_mean"))
         partial.write.mode("overwrite").parquet(f"{out}/partial/batch={batch_id}")
 
-    query = run_arrivals(spark, source, PREDICTION_LOG_SCHEMA, "log_id", out, write, run_to_end)
+    query = run_arrivals(spark, source, PREDICTION_LOG_SCHEMA, "log_id", out, write, run_to_end, BATCH)
     return merged_metrics(spark.read.parquet(f"{out}/partial")) if run_to_end else query
