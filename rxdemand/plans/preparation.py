@@ -33,7 +33,9 @@ def run_sales_ingest(spark: SparkSession, path: str, out: str, fmt: str = "parqu
     aside = stored(spark, raw.filter(F.col(C.TARGET).isNull()), f"{out}/no_target")
     cleaned = C.clean_training_rows(raw)
     columns = cleaned.columns
-    write_table(cleaned.withColumn("sale_month", F.date_format("Date", "yyyy-MM")), f"{out}/clean", partition_by=["sale_month"])
+    # Tasks sort what they write by month: rebalanced, each has a few months and a bounded share of a busy one.
+    by_month = cleaned.withColumn("sale_month", F.date_format("Date", "yyyy-MM")).hint("rebalance", "sale_month")
+    write_table(by_month, f"{out}/clean", partition_by=["sale_month"])
     clean = spark.read.parquet(f"{out}/clean").select(*columns)
     write_summary(spark, {"rows_without_target": aside.count(), "audit_findings": audit.count()}, f"{out}/summary")
     return clean
