@@ -6,6 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rxdemand.operators import requests as RQ
 from rxdemand.operators.registry import ModelRegistry
 from rxdemand.plans import requests as batch_jobs
 from rxdemand.plans.common import DEFAULT_AS_OF, table
@@ -124,6 +125,23 @@ def test_routed_requests_reach_their_own_version(spark, tmp_path, monkeypatch):
     assert run(files[::-1], "second", later=False) == got
 
 
+def test_new_versions_share_their_features(spark, tmp_path, monkeypatch):
+    """However many versions a batch asks for, the sales are read and prepared once; each version still knows its own days only."""
+    sold = spark.createDataFrame([(i, dt.date(2023 + i % 2, 1, 1), float(i % 7 + 1), (1 + i % 2) * 10.0 * (i % 7 + 1)) for i in range(140)],
+                                 "sale_id long, Date date, Price_Per_Unit double, units_sold double")
+    sold = sold.withColumns({c.name: F.lit(None).cast(c.dataType) for c in SALES_SCHEMA.fields if c.name not in sold.columns})
+    prepared, features = [], RQ.sales_serving_features
+    monkeypatch.setattr(RQ, "sales_serving_features", lambda *given: prepared.append(1) or features(*given))
+    wanted = [("linear_regression", dt.date(year, 12, 31)) for year in (2022, 2023, 2024)]
+    registry = ModelRegistry(sold, str(tmp_path))
+    found = registry.versions(wanted)
+    assert len(prepared) == 1 and list(found) == wanted[1:]
+    row = features(sold.where("sale_id = 0"))
+    units = [found[v].transform(row).first()["prediction"] for v in wanted[1:]]
+    assert abs(units[0] - 10) < 1e-6 and abs(units[1] - 15) < 1e-6
+    assert registry.versions(wanted) == found and ModelRegistry(sold, str(tmp_path)).versions(wanted[1:]).keys() == found.keys() and len(prepared) == 1
+
+
 def test_a_batch_looks_up_its_own_keys_only(spark, tmp_path):
     """Late in a stream a batch reads as many rows as early on, and still knows every key."""
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
